@@ -23,7 +23,7 @@ def sequence_key(match_id: Column, possession: Column) -> Column:
 def parse_match_date(text: Column) -> Column:
     """Date from a leading yyyy-M-d; null if absent or not a real date."""
     lead = F.regexp_extract(text, _LEADING_DATE, 0)
-    return F.when(lead != "", F.try_to_date(lead, F.lit("yyyy-M-d")))
+    return F.when(lead != "", F.try_to_date(lead, "yyyy-M-d"))
 
 
 def day_first(text: Column) -> Column:
@@ -34,10 +34,10 @@ def day_first(text: Column) -> Column:
 def clock_millis(clock: Column) -> Column:
     """Milliseconds of HH:MM:SS.mmm text, exact as a long."""
     return (
-        F.substring(clock, 1, 2).cast("long") * 3600000
-        + F.substring(clock, 4, 2).cast("long") * 60000
-        + F.substring(clock, 7, 2).cast("long") * 1000
-        + F.substring(clock, 10, 3).cast("long")
+        F.substring(clock, 1, 2).try_cast("long") * 3600000
+        + F.substring(clock, 4, 2).try_cast("long") * 60000
+        + F.substring(clock, 7, 2).try_cast("long") * 1000
+        + F.substring(clock, 10, 3).try_cast("long")
     )
 
 
