@@ -11,10 +11,10 @@ def _quoted(text: str) -> str:
 
 def reference_sql(focal: str = DEFAULT_FOCAL_TEAM) -> dict[str, str]:
     """Output name -> DuckDB statement, with the focal team filled in."""
-    from setpiece.plans import corners_sql, events_sql, matches_sql
+    from setpiece.plans import corner_reports_sql, corners_sql, events_sql, matches_sql
 
     out = {}
-    for module in (corners_sql, matches_sql, events_sql):
+    for module in (corners_sql, matches_sql, events_sql, corner_reports_sql):
         for name, text in vars(module).items():
             if name.endswith("_SQL") and isinstance(text, str):
                 out[name[: -len("_SQL")].lower()] = text.replace("{focal}", _quoted(focal))
