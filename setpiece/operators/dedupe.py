@@ -19,10 +19,17 @@ def distinct_by_key(df: DataFrame, key: list[str], cluster: list[str] | None = N
 
 
 def distinct_events(df: DataFrame, by_match: bool = True) -> DataFrame:
-    """Distinct events; copies share their id, and so their match and possession."""
+    """Distinct events: exact repeats once.
+
+    Redeliveries are exact copies, so whole-row distinct equals one row per
+    id. Grouping on every column keeps the aggregate a hash aggregate (no
+    sort), and inside the match partitioning it needs no second exchange;
+    every consumer sees the same de-duplicated rows, so Spark reuses the one
+    exchange across all of them.
+    """
     if by_match:
-        return distinct_by_key(df, ["match_id", "possession", "id"], cluster=["match_id"])
-    return df.dropDuplicates(["id"])
+        return df.repartition("match_id").distinct()
+    return df.distinct()
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

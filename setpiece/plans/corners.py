@@ -60,6 +60,12 @@ SHOT_FIELDS = {
     "shot_body_part_name": "body_part",
 }
 
+# Event columns a corner row is labelled from.
+CORNER_FIELDS = [
+    "id", "period", "minute", "possession_team_name", "team_name", "player_name", "pass_body_part_name",
+    "pass_technique_name", "location_x", "location_y", "pass_end_location_x", "pass_end_location_y", "pass_length",
+]
+
 DELIVERY_COLUMNS = [
     "corner_id", "match_id", "possession_id", "period", "minute", "minute_bucket", "possession_team",
     "taker_team", "taker", "foot", "technique", "start_x", "start_y", "end_x", "end_y", "length_class",
@@ -132,6 +138,8 @@ class CornerAnalysis:
             ).alias("ls"),
             last_where(pos, attacking & (F.col("type_name") == "Shot"), list(SHOT_FIELDS)).alias("las"),
             F.max((F.col("type_name") == "Shot").cast("int")).alias("any_shot"),
+            # The possession's own corner kicks: a handful at most.
+            F.collect_list(F.when(F.col("pass_type_name") == "Corner", F.struct(*CORNER_FIELDS))).alias("corners"),
         )
         target = L.contact_target(F.col("t2"), F.col("t3"))
         contact = F.when(target == 2, F.col("e2")).when(target == 3, F.col("e3")).when(target == 4, F.col("e4"))
@@ -150,20 +158,20 @@ class CornerAnalysis:
             "t3",
             (F.col("any_shot") == 1).alias("any_shot"),
             "las",
+            "corners",
         )
 
     # ---- corners ------------------------------------------------------------------------
-    @cached_property
-    def corner_rows(self) -> DataFrame:
-        """Corner deliveries with their labels, before the regular-taker flag."""
+    def _label_exprs(self) -> list:
+        """Corner-row columns from raw corner event columns plus match_id and possession."""
         c = self.cfg
-        return self.corner_events.where(F.col("pass_type_name") == "Corner").select(
+        return [
             F.col("id").alias("corner_id"),
-            "match_id",
-            "possession",
+            F.col("match_id"),
+            F.col("possession"),
             sequence_key(F.col("match_id"), F.col("possession")).alias("possession_id"),
-            "period",
-            "minute",
+            F.col("period"),
+            F.col("minute"),
             L.minute_bucket(F.col("period"), F.col("minute")).alias("minute_bucket"),
             F.col("possession_team_name").alias("possession_team"),
             F.col("team_name").alias("taker_team"),
@@ -177,7 +185,25 @@ class CornerAnalysis:
             L.length_class(F.col("pass_length"), c.long_delivery_m).alias("length_class"),
             L.delivery_side(F.col("location_y"), c.side_split_y).alias("side"),
             L.phase(F.col("possession_team_name"), c.focal_team).alias("phase"),
+        ]
+
+    @cached_property
+    def corner_rows(self) -> DataFrame:
+        """Corner deliveries with their labels, before the regular-taker flag."""
+        return self.corner_events.where(F.col("pass_type_name") == "Corner").select(*self._label_exprs())
+
+    def _with_regular_flag(self, rows: DataFrame) -> DataFrame:
+        # The regular-taker list holds at most a few takers per side of one team,
+        # so broadcasting it never grows with the event table.
+        top = F.broadcast(self.regular_takers.select(F.col("side").alias("_side"), F.col("taker").alias("_taker")))
+        joined = rows.join(
+            top,
+            F.col("taker").eqNullSafe(F.col("_taker")) & F.col("side").eqNullSafe(F.col("_side")),
+            "left",
         )
+        return joined.withColumn(
+            "regular_taker", F.when(F.col("_side").isNotNull() | F.col("_taker").isNotNull(), "YES").otherwise("NO")
+        ).drop("_side", "_taker")
 
     @cached_property
     def regular_takers(self) -> DataFrame:
@@ -193,17 +219,7 @@ class CornerAnalysis:
 
     @cached_property
     def corner_delivery(self) -> DataFrame:
-        # The regular-taker list holds at most a few takers per side of one team,
-        # so broadcasting it never grows with the event table.
-        top = F.broadcast(self.regular_takers.select(F.col("side").alias("_side"), F.col("taker").alias("_taker")))
-        joined = self.corner_rows.join(
-            top,
-            F.col("taker").eqNullSafe(F.col("_taker")) & F.col("side").eqNullSafe(F.col("_side")),
-            "left",
-        )
-        return joined.withColumn(
-            "regular_taker", F.when(F.col("_side").isNotNull() | F.col("_taker").isNotNull(), "YES").otherwise("NO")
-        ).drop("_side", "_taker")
+        return self._with_regular_flag(self.corner_rows)
 
     @cached_property
     def delivery_zones(self) -> DataFrame:
@@ -225,13 +241,19 @@ class CornerAnalysis:
 
     @cached_property
     def corners_with_possession(self) -> DataFrame:
-        """Corner rows joined with their possession's picks and shot flags.
+        """Corner rows with their possession's picks and shot flags.
 
-        Both sides come from the match-partitioned corner events, so the join
-        needs no further exchange.
+        The corners are exploded from the possession aggregate itself, so
+        this needs no second scan of the events and no join between corners
+        and possessions.
         """
-        picks = self.possession_picks.drop("possession_id", "opens_with_corner", "t2", "t3", "any_shot")
-        df = self.corner_delivery.join(picks, POSSESSION_KEYS, "inner")
+        picks = self.possession_picks.drop("opens_with_corner", "t2", "t3", "any_shot", "possession_id")
+        pick_cols = [c for c in picks.columns if c not in ("corners", "match_id", "possession")]
+        exploded = picks.select("*", F.explode("corners").alias("c"))
+        raw = exploded.select(
+            "match_id", "possession", *pick_cols, *[F.col(f"c.{f}").alias(f) for f in CORNER_FIELDS]
+        )
+        df = self._with_regular_flag(raw.select(*self._label_exprs(), *pick_cols))
         same = F.col("last_shot_id") == F.col("contact_id")
         return df.select(
             "*",
@@ -258,32 +280,46 @@ class CornerAnalysis:
         return self.corner_rows.select("corner_id", "possession_team")
 
     @cached_property
-    def corner_box_balance(self) -> DataFrame:
-        """Players in the box per side at each corner with in-box rows.
+    def frame_box_counts(self) -> DataFrame:
+        """Outfield players in the box per frame: teammates of the actor, and the others.
 
-        Rows are counted per frame and teammate flag before the join, so what
-        meets the corners is at most one row per framed event.
+        Counted per frame before meeting any corner, so what is joined is at
+        most one row per framed event; rows with a null teammate flag are
+        in neither count.
         """
         c = self.cfg
         in_box = self.frames.where(
             G.in_box(F.col("location_x"), F.col("location_y"), c.box_min_x, c.box_y_range)
             & (F.col("keeper") == F.lit(False))
         )
-        per_frame = self._distinct_frames(in_box).groupBy("event_uuid").agg(
-            F.count(F.when(F.col("teammate"), 1)).alias("mates"),
-            F.count(F.when(~F.col("teammate"), 1)).alias("others"),
+        return self._distinct_frames(in_box).groupBy("event_uuid").agg(
+            F.count(F.when(F.col("teammate"), 1)).alias("_mates"),
+            F.count(F.when(~F.col("teammate"), 1)).alias("_others"),
         )
-        joined = self._corner_teams.join(per_frame, F.col("corner_id") == F.col("event_uuid"), "inner")
-        focal_has_ball = F.col("possession_team") == c.focal_team
-        focal_n = F.when(focal_has_ball, F.col("mates")).when(~focal_has_ball, F.col("others")).otherwise(F.lit(0))
-        opp_n = F.when(focal_has_ball, F.col("others")).when(~focal_has_ball, F.col("mates")).otherwise(F.lit(0))
+
+    def _with_box_balance(self, corners: DataFrame) -> DataFrame:
+        """Add focal_in_box, opponents_in_box and box_balance; null without in-box rows."""
+        joined = corners.join(self.frame_box_counts, F.col("corner_id") == F.col("event_uuid"), "left")
+        focal_has_ball = F.col("possession_team") == self.cfg.focal_team
+        known = F.col("event_uuid").isNotNull()
+        focal_n = F.when(known, F.when(focal_has_ball, F.col("_mates")).when(~focal_has_ball, F.col("_others"))
+                         .otherwise(F.lit(0)))
+        opp_n = F.when(known, F.when(focal_has_ball, F.col("_others")).when(~focal_has_ball, F.col("_mates"))
+                       .otherwise(F.lit(0)))
         return joined.select(
-            "corner_id",
+            *[F.col(c) for c in corners.columns],
             focal_n.cast("long").alias("focal_in_box"),
             opp_n.cast("long").alias("opponents_in_box"),
             L.box_balance(focal_n, opp_n).alias("box_balance"),
         )
 
+    @cached_property
+    def corner_box_balance(self) -> DataFrame:
+        """Players in the box per side at every corner, from the focal team's view."""
+        return self._with_box_balance(self._corner_teams).select(
+            "corner_id", "focal_in_box", "opponents_in_box", "box_balance"
+        )
+
     @cached_property
     def corner_frames(self) -> DataFrame:
         c = self.cfg
@@ -304,8 +340,7 @@ class CornerAnalysis:
     # ---- assembled outputs ----------------------------------------------------------------
     @cached_property
     def corner_facts(self) -> DataFrame:
-        df = self.corners_with_possession.join(self.corner_box_balance, "corner_id", "left")
-        return df.select(*FACT_COLUMNS)
+        return self._with_box_balance(self.corners_with_possession).select(*FACT_COLUMNS)
 
     @cached_property
     def corner_shots(self) -> DataFrame:
@@ -314,13 +349,18 @@ class CornerAnalysis:
         Summing xg over these rows counts a shot once per corner of its
         possession; use corner_possession_xg for per-shot totals.
         """
-        shots = self.possession_picks.where(F.col("las").isNotNull()).select(
-            *POSSESSION_KEYS, "possession_id", *[F.col(f"las.{src}").alias(dst) for src, dst in SHOT_FIELDS.items()]
-        )
-        context = self.corners_with_possession.select(
-            *POSSESSION_KEYS, "first_contact_shot", "last_shot_class", "phase"
-        )
-        return shots.join(context, POSSESSION_KEYS, "left").select(*SHOT_OUTPUT_COLUMNS)
+        picks = self.possession_picks.where(F.col("las").isNotNull())
+        # One row per corner of the possession, or one row with no corner.
+        rows = picks.select("*", F.explode_outer("corners").alias("c"))
+        has_corner = F.col("c").isNotNull()
+        same = F.col("last_shot_id") == F.col("contact_id")
+        return rows.select(
+            "match_id", "possession_id",
+            *[F.col(f"las.{src}").alias(dst) for src, dst in SHOT_FIELDS.items()],
+            F.when(has_corner, L.yes_no(same)).alias("first_contact_shot"),
+            F.when(has_corner, F.col("last_shot_class")).alias("last_shot_class"),
+            F.when(has_corner, L.phase(F.col("c.possession_team_name"), self.cfg.focal_team)).alias("phase"),
+        ).select(*SHOT_OUTPUT_COLUMNS)
 
 
 def analysis_for(spark: SparkSession, tables_dir: str, focal: str | None = None, with_frames: bool = True):
@@ -368,11 +408,9 @@ def possession_last_shot(spark: SparkSession, tables_dir: str, focal: str | None
 def corner_box_balance(spark: SparkSession, tables_dir: str, focal: str | None = None) -> DataFrame:
     """Focal and opposing outfield players in the box at each corner, and who outnumbers whom.
 
-    Corners without any in-box frame row have no row here; corner_facts shows
-    them with nulls.
+    Corners without any in-box frame row have nulls in all three columns.
     """
-    a = analysis_for(spark, tables_dir, focal)
-    return a.corner_rows.select("corner_id").join(a.corner_box_balance, "corner_id", "left")
+    return analysis_for(spark, tables_dir, focal).corner_box_balance
 
 
 def corner_shot_flags(spark: SparkSession, tables_dir: str, focal: str | None = None) -> DataFrame:

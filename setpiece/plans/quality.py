@@ -26,7 +26,12 @@ def event_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_events(spark, tables_dir).select("id", "match_id", "possession", "event_index", "received_at")
     delivered = raw.groupBy("match_id").agg(F.count(F.lit(1)).alias("delivered"))
     ev = distinct_events(raw)
-    later = Window.partitionBy("match_id").orderBy("event_index").rangeBetween(1, Window.unboundedFollowing)
+    # Events with a greater index, as a frame that only grows: descending order,
+    # everything before the current index. Spark updates it row by row instead
+    # of re-scanning a shrinking frame for every event.
+    later = Window.partitionBy("match_id").orderBy(F.col("event_index").desc()).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
     gap = _seconds_between(F.col("received_at"), F.min("received_at").over(later))
     late = ev.select("match_id", gap.alias("gap")).withColumn("is_late", F.col("gap") > LATE_AFTER_S)
     per_match = late.groupBy("match_id").agg(
