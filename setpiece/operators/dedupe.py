@@ -5,33 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def distinct_by_key(df: DataFrame, key: list[str], cluster: list[str] | None = None) -> DataFrame:
-    """One row per key, for tables whose rows equal in key are exact copies.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact repeats once, comparing every column of df.
 
-    cluster names leading columns of the key to hash-partition on first, so
-    that later grouping or windows on those columns reuse the same exchange
-    instead of shuffling again. Filters belong before this call: they give
-    the same answer for every copy.
+    Planned as a hash aggregate with a partial (map-side) step: copies are
+    collapsed inside each task before anything is shuffled, so even one row
+    redelivered millions of times reaches a reducer at most once per task.
+    Project to the needed columns first; distinct keeps every column it sees.
     """
-    if cluster:
-        df = df.repartition(*cluster)
-    return df.dropDuplicates(key)
+    return df.distinct()
 
 
-def distinct_events(df: DataFrame, by_match: bool = True) -> DataFrame:
-    """Distinct events: exact repeats once.
+def distinct_events(df: DataFrame) -> DataFrame:
+    """Distinct events. Redeliveries are exact copies sharing their id, so
+    whole-row distinct over any projection that keeps id is one row per id."""
+    return distinct_rows(df)
 
-    Redeliveries are exact copies, so whole-row distinct equals one row per
-    id. Grouping on every column keeps the aggregate a hash aggregate (no
-    sort), and inside the match partitioning it needs no second exchange;
-    every consumer sees the same de-duplicated rows, so Spark reuses the one
-    exchange across all of them.
-    """
-    if by_match:
-        return df.repartition("match_id").distinct()
-    return df.distinct()
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats once, comparing every column."""
-    return df.distinct()
+def distinct_by_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key, for tables whose rows equal in key are exact copies."""
+    return df.dropDuplicates(key)

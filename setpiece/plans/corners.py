@@ -19,7 +19,7 @@ from setpiece.config import CornerConfig, config_for
 from setpiece.functions import geometry as G
 from setpiece.functions import labels as L
 from setpiece.functions.text import sequence_key
-from setpiece.operators.dedupe import distinct_by_key, distinct_events
+from setpiece.operators.dedupe import distinct_events, distinct_rows
 from setpiece.operators.ranking import top_k_with_ties
 from setpiece.operators.sequences import first_row, last_where, row_at, sequence_order, value_at, with_position
 from setpiece.sources.tables import FRAME_SCHEMA, read_events, read_frames
@@ -66,6 +66,13 @@ CORNER_FIELDS = [
     "pass_technique_name", "location_x", "location_y", "pass_end_location_x", "pass_end_location_y", "pass_length",
 ]
 
+# Every event column the corner outputs read.
+EVENT_FIELDS_USED = sorted(
+    set(CORNER_FIELDS) | set(CONTACT_FIELDS) | set(SHOT_FIELDS)
+    | {"match_id", "possession", "event_index", "timestamp", "pass_type_name", "pass_outcome_name",
+       "shot_outcome_name", "play_pattern_name"}
+)
+
 DELIVERY_COLUMNS = [
     "corner_id", "match_id", "possession_id", "period", "minute", "minute_bucket", "possession_team",
     "taker_team", "taker", "foot", "technique", "start_x", "start_y", "end_x", "end_y", "length_class",
@@ -109,8 +116,9 @@ class CornerAnalysis:
     # ---- events of corner possessions -------------------------------------------------
     @cached_property
     def corner_events(self) -> DataFrame:
-        """Distinct events of possessions that began from a corner."""
-        return distinct_events(self.events.where(F.col("play_pattern_name") == "From Corner"))
+        """Distinct events of possessions that began from a corner, projected to what the outputs use."""
+        corner_possessions = self.events.where(F.col("play_pattern_name") == "From Corner")
+        return distinct_events(corner_possessions.select(*EVENT_FIELDS_USED))
 
     @cached_property
     def positioned(self) -> DataFrame:
@@ -272,8 +280,7 @@ class CornerAnalysis:
 
     # ---- frames -------------------------------------------------------------------------
     def _distinct_frames(self, frames: DataFrame) -> DataFrame:
-        cols = [f.name for f in FRAME_SCHEMA.fields]
-        return distinct_by_key(frames, cols, cluster=["event_uuid"])
+        return distinct_rows(frames.select(*[f.name for f in FRAME_SCHEMA.fields]))
 
     @cached_property
     def _corner_teams(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpiece.functions import geometry as G
-from setpiece.operators.dedupe import distinct_by_key
+from setpiece.operators.dedupe import distinct_rows
 from setpiece.plans.corners import analysis_for
 from setpiece.sources.tables import FRAME_SCHEMA, read_frames
 
@@ -20,7 +20,7 @@ FRAME_COLUMNS = [f.name for f in FRAME_SCHEMA.fields]
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
-    return distinct_by_key(frames, FRAME_COLUMNS, cluster=["event_uuid"])
+    return distinct_rows(frames.select(*FRAME_COLUMNS))
 
 
 def corner_frame_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

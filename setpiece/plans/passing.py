@@ -57,6 +57,9 @@ def pressure_pass_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+LINK_COLUMNS = ["id", "match_id", "event_index", "team_id", "type_name", "pass_outcome_name", "player_id"]
+
+
 def pass_links(events: DataFrame) -> DataFrame:
     """Completed passes whose next event in the match is a teammate's ball receipt."""
     w = Window.partitionBy("match_id").orderBy("event_index", "id")
@@ -78,7 +81,7 @@ def pass_links(events: DataFrame) -> DataFrame:
 
 def pass_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed passes between pairs of teammates in each match."""
-    links = pass_links(distinct_events(read_events(spark, tables_dir)))
+    links = pass_links(distinct_events(read_events(spark, tables_dir).select(*LINK_COLUMNS)))
     return links.groupBy("match_id", "team_id", "passer_id", "receiver_id").agg(F.count(F.lit(1)).alias("passes"))
 
 
@@ -126,7 +129,7 @@ def player_pass_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     team's group holds at most squad-size squared rows however many matches
     the archive covers; each team's graph is ranked in its own task.
     """
-    links = pass_links(distinct_events(read_events(spark, tables_dir)))
+    links = pass_links(distinct_events(read_events(spark, tables_dir).select(*LINK_COLUMNS)))
     edges = links.groupBy("team_id", "passer_id", "receiver_id").agg(F.count(F.lit(1)).alias("passes"))
     rank_team = pagerank_per_group("team_id", "player_id", PAGERANK_DAMPING, PAGERANK_TOLERANCE)
     return edges.groupBy("team_id").applyInPandas(rank_team, PAGERANK_SCHEMA)

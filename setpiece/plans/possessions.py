@@ -1,8 +1,8 @@
 """Possessions of every match: summaries, type sequences, transitions, shares.
 
-Events are de-duplicated inside a hash partitioning by match, so every
-per-possession aggregate and every window within a match reuses that one
-exchange. A possession holds tens of events, a match a few thousand, so no
+Each analysis projects the event columns it needs, collapses redelivered
+copies with a map-side distinct, then groups or windows by possession or
+match. A possession holds tens of events, a match a few thousand, so no
 group grows with the archive.
 """
 
@@ -26,9 +26,10 @@ def is_shot() -> Column:
     return F.col("type_name") == "Shot"
 
 
-def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct events, hash partitioned by match."""
-    return distinct_events(read_events(spark, tables_dir))
+def clean_events(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct events projected to columns (id is always kept), copies collapsed map-side."""
+    keep = ["id"] + [c for c in columns if c != "id"]
+    return distinct_events(read_events(spark, tables_dir).select(*keep))
 
 
 def summarize_possessions(events: DataFrame) -> DataFrame:
@@ -57,12 +58,15 @@ def summarize_possessions(events: DataFrame) -> DataFrame:
 
 def possession_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per possession: team, pattern, size, clock span, shots, goals and expected goals."""
-    return summarize_possessions(clean_events(spark, tables_dir))
+    cols = ["match_id", "possession", "possession_team_name", "play_pattern_name", "period", "timestamp",
+            "event_index", "type_name", "shot_outcome_name", "shot_xg"]
+    return summarize_possessions(clean_events(spark, tables_dir, cols))
 
 
 def possession_type_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered event types of every possession, for sequence mining."""
-    agg = clean_events(spark, tables_dir).groupBy(*POSSESSION_KEYS).agg(
+    ev = clean_events(spark, tables_dir, ["match_id", "possession", "event_index", "type_name"])
+    agg = ev.groupBy(*POSSESSION_KEYS).agg(
         F.sort_array(F.collect_list(F.struct("event_index", "id", "type_name"))).alias("evs")
     )
     return agg.select(
@@ -75,7 +79,8 @@ def possession_type_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often one event type follows another inside a possession."""
     w = Window.partitionBy(*POSSESSION_KEYS).orderBy("event_index", "id")
-    pairs = clean_events(spark, tables_dir).select(
+    ev = clean_events(spark, tables_dir, ["match_id", "possession", "event_index", "type_name"])
+    pairs = ev.select(
         F.col("type_name").alias("from_type"), F.lead("type_name").over(w).alias("to_type"),
         F.lead("id").over(w).alias("_next"),
     ).where(F.col("_next").isNotNull())
@@ -87,7 +92,8 @@ def event_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def possession_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of possessions owned by each team in each match."""
-    owners = clean_events(spark, tables_dir).groupBy(*POSSESSION_KEYS).agg(
+    ev = clean_events(spark, tables_dir, ["match_id", "possession", "event_index", "possession_team_id"])
+    owners = ev.groupBy(*POSSESSION_KEYS).agg(
         F.min_by("possession_team_id", "event_index").alias("team_id")
     )
     counts = owners.groupBy("match_id", "team_id").agg(F.count(F.lit(1)).alias("possessions"))
@@ -96,7 +102,9 @@ def possession_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of on-ball events per team in every five-minute window of each match."""
-    ev = clean_events(spark, tables_dir).withColumn("window", F.floor(F.col("minute") / 5).cast("int"))
+    ev = clean_events(spark, tables_dir, ["match_id", "team_id", "minute"]).withColumn(
+        "window", F.floor(F.col("minute") / 5).cast("int")
+    )
     counts = ev.groupBy("match_id", "window", "team_id").agg(F.count(F.lit(1)).alias("events"))
     return counts.withColumn(
         "share", F.col("events") / F.sum("events").over(Window.partitionBy("match_id", "window"))

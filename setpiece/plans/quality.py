@@ -48,7 +48,9 @@ def event_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clock_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events whose period clock runs backwards against the provider's event order."""
-    ev = distinct_events(read_events(spark, tables_dir))
+    ev = distinct_events(
+        read_events(spark, tables_dir).select("id", "match_id", "period", "event_index", "timestamp")
+    )
     before = Window.partitionBy("match_id", "period").orderBy("event_index", "id").rowsBetween(
         Window.unboundedPreceding, -1
     )
