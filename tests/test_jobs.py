@@ -36,7 +36,8 @@ def test_backfill_touches_only_chosen_matches(spark, data_root):
 
 def test_csv_round_trip(spark, tmp_path):
     # Made-up rating rows: NA, blanks, quotes, an accent and the replacement character.
-    rows = [("Borussia H�henstein", 34, 62, 1.82, -23), ('Team "Q", Club', 0, 0, None, 0), ("Öland", None, 3, 0.5, 1)]
+    rows = [("Borussia H�henstein", 34, 62, 1.82, -23), ('Team "Q", Club', 0, 0, None, 0), ("Öland", None, 3, 0.5, 1),
+            ("  Spaced Club ", 1, 1, 1.0, 0)]
     df = spark.createDataFrame(rows, RATING_SCHEMA)
     path = write_csv_atomically(df, str(tmp_path), "ratings")
     back = read_csv_table(spark, path, RATING_SCHEMA)
