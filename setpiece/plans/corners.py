@@ -139,6 +139,7 @@ class CornerAnalysis:
             row_at(pos, 2, contact_cols).alias("e2"),
             row_at(pos, 3, contact_cols).alias("e3"),
             row_at(pos, 4, contact_cols).alias("e4"),
+            row_at(pos, 5, ["id", "type_name", "team_name"]).alias("e5"),
             last_where(
                 pos,
                 attacking & F.col("shot_outcome_name").isNotNull(),
@@ -151,6 +152,14 @@ class CornerAnalysis:
         )
         target = L.contact_target(F.col("t2"), F.col("t3"))
         contact = F.when(target == 2, F.col("e2")).when(target == 3, F.col("e3")).when(target == 4, F.col("e4"))
+
+        def after(field: str):
+            return (
+                F.when(target == 2, F.col(f"e3.{field}"))
+                .when(target == 3, F.col(f"e4.{field}"))
+                .when(target == 4, F.col(f"e5.{field}"))
+            )
+
         return picks.select(
             *POSSESSION_KEYS,
             sequence_key(F.col("match_id"), F.col("possession")).alias("possession_id"),
@@ -167,6 +176,9 @@ class CornerAnalysis:
             (F.col("any_shot") == 1).alias("any_shot"),
             "las",
             "corners",
+            after("id").alias("second_ball_id"),
+            after("type_name").alias("second_ball_type"),
+            after("team_name").alias("second_ball_team"),
         )
 
     # ---- corners ------------------------------------------------------------------------
@@ -255,7 +267,10 @@ class CornerAnalysis:
         this needs no second scan of the events and no join between corners
         and possessions.
         """
-        picks = self.possession_picks.drop("opens_with_corner", "t2", "t3", "any_shot", "possession_id")
+        picks = self.possession_picks.drop(
+            "opens_with_corner", "t2", "t3", "any_shot", "possession_id", "second_ball_id", "second_ball_type",
+            "second_ball_team",
+        )
         pick_cols = [c for c in picks.columns if c not in ("corners", "match_id", "possession")]
         exploded = picks.select("*", F.explode("corners").alias("c"))
         raw = exploded.select(
@@ -370,6 +385,15 @@ class CornerAnalysis:
         ).select(*SHOT_OUTPUT_COLUMNS)
 
 
+def _second_ball(picks: DataFrame) -> DataFrame:
+    won_back = F.col("second_ball_team") == F.col("contact_possession_team")
+    return picks.where(F.col("contact_id").isNotNull()).select(
+        "match_id", "possession_id", "contact_id", "contact_team", "contact_possession_team",
+        "second_ball_id", "second_ball_type", "second_ball_team",
+        L.yes_no(won_back).alias("attack_keeps_ball"),
+    )
+
+
 def analysis_for(spark: SparkSession, tables_dir: str, focal: str | None = None, with_frames: bool = True):
     frames = read_frames(spark, tables_dir) if with_frames else None
     return CornerAnalysis(read_events(spark, tables_dir), frames, config_for(spark, focal))
@@ -433,3 +457,9 @@ def corner_frames(spark: SparkSession, tables_dir: str, focal: str | None = None
 def corner_shots(spark: SparkSession, tables_dir: str, focal: str | None = None) -> DataFrame:
     """Last attacking shot of each corner possession, repeated per corner of it."""
     return analysis_for(spark, tables_dir, focal, with_frames=False).corner_shots
+
+
+def corner_second_ball(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corner possession with a first contact: the next event after it, and whether the
+    side in possession still has the ball. Null next event when the sequence ends at the contact."""
+    return _second_ball(analysis_for(spark, tables_dir, with_frames=False).possession_picks)

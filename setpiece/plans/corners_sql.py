@@ -217,3 +217,14 @@ FROM attacking s
 LEFT JOIN facts f ON f.match_id = s.match_id AND f.possession_id =
     CAST(s.match_id AS VARCHAR) || '_' || CAST(s.possession AS VARCHAR)
 """
+
+CORNER_SECOND_BALL_SQL = CORNER_CTES + """
+SELECT f.match_id, f.possession_id, f.contact_id, f.contact_team, f.contact_possession_team,
+       n.id AS second_ball_id, n.type_name AS second_ball_type, n.team_name AS second_ball_team,
+       CASE WHEN n.team_name = f.contact_possession_team THEN 'YES'
+            WHEN n.team_name <> f.contact_possession_team THEN 'NO' END AS attack_keeps_ball
+FROM first_contact f
+JOIN targets t ON t.match_id = f.match_id AND t.possession = f.possession
+LEFT JOIN seq n ON n.match_id = f.match_id AND n.possession = f.possession AND n.pos = t.target + 1
+WHERE f.contact_id IS NOT NULL
+"""
