@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from setpiece.functions import geometry as G
 from setpiece.plans.corners import analysis_for
+from setpiece.session import shared_dir
 from setpiece.sources.tables import read_events
 
 # 10-metre cells: 12 along x (0-120), 8 along y (0-80).
@@ -112,30 +113,41 @@ def delivery_target_clusters(spark: SparkSession, tables_dir: str, focal: str |
     and centres are re-averaged with a grouped aggregate, so no team's
     deliveries are ever gathered in one task. Initial centres are the
     end_y quantiles at 1/6, 1/2 and 5/6 at the team's median end_x. The
-    small centre table (k rows per team) is rebuilt from its values each
-    round to keep the plan short.
+    delivery points are computed once and checkpointed to the shared
+    folder; the centre table is checkpointed every round, which keeps the
+    plan short, and convergence is a distributed count of moved centres.
     """
+    shared_dir(spark)
     pts = (
         analysis_for(spark, tables_dir, focal, with_frames=False).corner_rows
         .where(F.col("end_x").isNotNull() & F.col("end_y").isNotNull() & F.col("taker_team").isNotNull())
         .select(F.col("taker_team").alias("team"), "corner_id", "end_x", "end_y")
+        .checkpoint(eager=True)
     )
     init = pts.groupBy("team").agg(
         F.percentile_approx("end_x", 0.5).alias("cx"),
         F.percentile_approx("end_y", list(CENTER_QUANTILES)).alias("cys"),
     )
-    centres = init.select(
-        "team", F.posexplode("cys").alias("cluster", "cy"), "cx"
-    ).select("team", "cluster", "cx", "cy")
-    schema = "team string, cluster int, cx double, cy double"
+    centres = (
+        init.select("team", F.posexplode("cys").alias("cluster", "cy"), "cx")
+        .select("team", F.col("cluster").cast("int").alias("cluster"), "cx", "cy")
+        .checkpoint(eager=True)
+    )
     for _ in range(CLUSTER_ITERATIONS):
         assigned = _assign(pts, centres)
-        new = assigned.groupBy("team", "cluster").agg(F.avg("end_x").alias("cx"), F.avg("end_y").alias("cy"))
-        # k rows per team: a table of bounded size, rebuilt to cut lineage.
-        rows = new.collect()
-        old = {(r.team, r.cluster): (r.cx, r.cy) for r in centres.collect()}
-        centres = spark.createDataFrame([(r.team, int(r.cluster), r.cx, r.cy) for r in rows], schema)
-        if all(old.get((r.team, r.cluster)) == (r.cx, r.cy) for r in rows):
+        new = (
+            assigned.groupBy("team", "cluster")
+            .agg(F.avg("end_x").alias("cx"), F.avg("end_y").alias("cy"))
+            .checkpoint(eager=True)
+        )
+        old = centres.select("team", "cluster", F.col("cx").alias("_ocx"), F.col("cy").alias("_ocy"))
+        moved = (
+            new.join(old, ["team", "cluster"], "left")
+            .where(~(F.col("cx").eqNullSafe(F.col("_ocx")) & F.col("cy").eqNullSafe(F.col("_ocy"))))
+            .count()
+        )
+        centres = new
+        if moved == 0:
             break
     final = _assign(pts, centres)
     out = final.groupBy("team", "cluster").agg(
