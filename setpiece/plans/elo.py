@@ -14,11 +14,12 @@ most one step and the plan never grows with the number of steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from setpiece.plans.matches import finished_matches
 from setpiece.functions.text import parse_match_date
+from setpiece.operators.sequences import running_position
+from setpiece.plans.matches import finished_matches
 from setpiece.session import shared_dir
 from setpiece.sources.tables import read_matches
 
@@ -47,17 +48,21 @@ def team_sequence(dated: DataFrame) -> DataFrame:
 
     A team's matches are ordered by date, kick-off text and match_id, the
     same order the whole replay follows, so the k-th match of a team is
-    always the one its k-th update comes from. sides is the number of
-    distinct teams of the match (1 when a sheet names one team twice).
+    always the one its k-th update comes from. Numbering runs per team and
+    month, so no team's whole history meets in one task. sides is the
+    number of distinct teams of the match (1 when a sheet names one team
+    twice).
     """
     cols = ["match_id", "played_on", "kick_off", "home_team_id", "away_team_id", "s"]
     home = dated.select(F.col("home_team_id").alias("team_id"), *cols)
     away = dated.select(F.col("away_team_id").alias("team_id"), *cols)
     rows = home.unionByName(away).dropDuplicates(["team_id", "match_id"])
-    order = Window.partitionBy("team_id").orderBy("played_on", "kick_off", "match_id")
-    return rows.select(
+    numbered = running_position(
+        rows, "team_id", F.trunc("played_on", "month"), [F.col("played_on"), F.col("kick_off"), F.col("match_id")]
+    )
+    return numbered.select(
         "team_id",
-        F.row_number().over(order).alias("k"),
+        "k",
         "match_id",
         "home_team_id",
         "away_team_id",
@@ -66,7 +71,7 @@ def team_sequence(dated: DataFrame) -> DataFrame:
     )
 
 
-def _expected_home(h: F.Column, a: F.Column) -> F.Column:
+def _expected_home(h: Column, a: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (a - h - F.lit(ELO_HOME_ADVANTAGE)) / F.lit(ELO_SCALE)))
 
 

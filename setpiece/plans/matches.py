@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from setpiece.config import CornerConfig, config_for
 from setpiece.functions import labels as L
 from setpiece.functions.text import day_first, parse_match_date, repair_names
+from setpiece.operators.sequences import running_position
 from setpiece.sources import snapshots
 from setpiece.sources.tables import MATCH_SCHEMA, read_matches, read_ratings
 
 MATCH_COLUMNS = [f.name for f in MATCH_SCHEMA.fields]
 
+# Matches in a team's form window: the current one and up to four before it.
+FORM_MATCHES = 5
+
 SUMMARY_COLUMNS = [
     "competition_name", "match_id", "match_week", "match_date", "home_team_id", "home_team_name", "home_score",
     "home_team_result", "away_team_id", "away_team_name", "away_score", "away_team_result", "focal_result",
@@ -195,19 +199,29 @@ def dated_team_rows(matches: DataFrame) -> DataFrame:
 
 
 def rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points from each team's last five finished matches, at every match it played."""
+    """Points from each team's last five finished matches, at every match it played.
+
+    A team's matches are numbered k = 1, 2, ... with a running points total;
+    the form is the running total minus the total five matches earlier,
+    looked up by (team_id, k - 5). Numbering runs per team and month (see
+    running_position), so even a team that plays a large share of all
+    matches is spread over many tasks.
+    """
     rows = dated_team_rows(read_matches(spark, tables_dir))
-    w = (
-        Window.partitionBy("team_id")
-        .orderBy("played_on", "kick_off", "match_id")
-        .rowsBetween(-4, Window.currentRow)
+    numbered = running_position(
+        rows, "team_id", F.trunc("played_on", "month"), [F.col("played_on"), F.col("kick_off"), F.col("match_id")],
+        value=F.col("points"), name="k", running="cum_points",
+    )
+    earlier = numbered.select(
+        "team_id", (F.col("k") + FORM_MATCHES).alias("k"), F.col("cum_points").alias("_cum_earlier")
     )
-    return rows.select(
+    joined = numbered.join(earlier, ["team_id", "k"], "left")
+    return joined.select(
         "team_id",
         "match_id",
         F.col("points").cast("int").alias("points"),
-        F.sum("points").over(w).cast("long").alias("form_points"),
-        F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
+        (F.col("cum_points") - F.coalesce(F.col("_cum_earlier"), F.lit(0))).cast("long").alias("form_points"),
+        F.least(F.col("k"), F.lit(FORM_MATCHES)).cast("int").alias("form_matches"),
     )
 
 
