@@ -10,7 +10,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "setpiece") -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC clock, no web UI."""
+    """A session tuned for these jobs: AQE on, UTC clock, RocksDB streaming state, no web UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -21,6 +21,13 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (de-duplication, open possessions, alert state) lives in
+        # RocksDB on local disk, checkpointed with the stream, not on the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 

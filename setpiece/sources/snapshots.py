@@ -29,6 +29,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the subfolders of path whose write finished (they hold _SUCCESS)."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [
+        st.getPath().getName()
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+
+
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):

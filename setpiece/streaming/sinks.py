@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setpiece.sources import snapshots
+
+_UPTO = re.compile(r"^upto=(\d+)$")
+
 
 class UpsertLog:
     """A keyed table maintained from a stream's micro-batches.
@@ -14,18 +20,71 @@ class UpsertLog:
     adding a second copy. The current table keeps, per key, the row of the
     latest batch (or of the greatest order column, when given), which makes
     the result independent of how the input was split into batches.
+
+    Every compact_every batches the current table is also written to
+    _compacted/upto=<batch>, visible once Spark's _SUCCESS marker is there;
+    readers start from the newest complete compaction and read only the
+    batches after it, so reading the table costs the number of keys plus
+    the recent batches, not the whole history of batches. The latest row per
+    key is picked with max_by, whose partial step runs before the shuffle,
+    so a key updated in many batches reaches a reducer once per task.
     """
 
-    def __init__(self, path: str, keys: list[str], order_by: str | None = None):
+    def __init__(self, path: str, keys: list[str], order_by: str | None = None, compact_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = keys
         self.order_by = order_by
+        self.compact_every = compact_every
+
+    @property
+    def compacted_dir(self) -> str:
+        return f"{self.path}/_compacted"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the current table as of batch upto, unless that compaction already exists."""
+        target = f"{self.compacted_dir}/upto={upto:012d}"
+        if snapshots.exists(spark, f"{target}/_SUCCESS"):
+            return
+        if snapshots.exists(spark, target):
+            # An earlier attempt stopped half-way; write the compaction under a fresh name.
+            n = 1
+            while snapshots.exists(spark, f"{target}.retry{n}"):
+                n += 1
+            target = f"{target}.retry{n}"
+        self._latest(self._rows(spark, upto)).write.mode("errorifexists").parquet(target)
+
+    def _compaction(self, spark: SparkSession, upto: int | None) -> tuple[int, str] | None:
+        """The newest complete compaction covering at most batch upto, as (batch, path)."""
+        best = None
+        for name in snapshots.complete_subfolders(spark, self.compacted_dir):
+            m = _UPTO.match(name.split(".retry")[0])
+            if not m:
+                continue
+            b = int(m.group(1))
+            if (upto is None or b <= upto) and (best is None or b > best[0]):
+                best = (b, f"{self.compacted_dir}/{name}")
+        return best
+
+    def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         rows = spark.read.parquet(self.path)
-        order = F.col(self.order_by).desc() if self.order_by else F.col("batch").desc()
-        w = Window.partitionBy(*self.keys).orderBy(order, F.col("batch").desc())
-        return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch")
+        if upto is not None:
+            rows = rows.where(F.col("batch") <= upto)
+        base = self._compaction(spark, upto)
+        if base is None:
+            return rows
+        b, path = base
+        return spark.read.parquet(path).unionByName(rows.where(F.col("batch") > b))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        fields = list(rows.columns)
+        rank = F.struct(F.col(self.order_by), F.col("batch")) if self.order_by else F.col("batch")
+        picked = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*fields), rank).alias("_row"))
+        return picked.select(*[F.col(f"_row.{c}").alias(c) for c in fields])
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self._latest(self._rows(spark)).drop("batch")
