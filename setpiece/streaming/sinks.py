@@ -1,4 +1,15 @@
-"""Sinks for streaming outputs whose rows change over time."""
+"""Sinks for streaming outputs whose rows change over time.
+
+Both sinks keep one folder per micro-batch, written with overwrite, so a
+micro-batch replayed after a restart replaces its own files instead of
+adding a second copy. Every compact_every batches the combined table is also
+written to _compacted/upto=<batch>, visible once Spark's _SUCCESS marker is
+there; readers start from the newest complete compaction and read only the
+batches after it, so reading costs the number of keys plus the recent
+batches, not the whole history. Rows are combined with aggregates whose
+partial step runs before the shuffle, so a key written in many batches
+reaches a reducer once per task.
+"""
 
 from __future__ import annotations
 
@@ -12,41 +23,26 @@ from setpiece.sources import snapshots
 _UPTO = re.compile(r"^upto=(\d+)$")
 
 
-class UpsertLog:
-    """A keyed table maintained from a stream's micro-batches.
-
-    Each micro-batch's rows are written under batch=<id> with overwrite, so a
-    micro-batch replayed after a restart replaces its own files instead of
-    adding a second copy. The current table keeps, per key, the row of the
-    latest batch (or of the greatest order column, when given), which makes
-    the result independent of how the input was split into batches.
-
-    Every compact_every batches the current table is also written to
-    _compacted/upto=<batch>, visible once Spark's _SUCCESS marker is there;
-    readers start from the newest complete compaction and read only the
-    batches after it, so reading the table costs the number of keys plus
-    the recent batches, not the whole history of batches. The latest row per
-    key is picked with max_by, whose partial step runs before the shuffle,
-    so a key updated in many batches reaches a reducer once per task.
-    """
-
-    def __init__(self, path: str, keys: list[str], order_by: str | None = None, compact_every: int = 20):
+class _BatchLog:
+    def __init__(self, path: str, keys: list[str], compact_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = keys
-        self.order_by = order_by
         self.compact_every = compact_every
 
     @property
     def compacted_dir(self) -> str:
         return f"{self.path}/_compacted"
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(df.sparkSession, batch_id)
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the current table as of batch upto, unless that compaction already exists."""
+        """Write the combined table as of batch upto, unless that compaction already exists."""
         target = f"{self.compacted_dir}/upto={upto:012d}"
         if snapshots.exists(spark, f"{target}/_SUCCESS"):
             return
@@ -56,7 +52,11 @@ class UpsertLog:
             while snapshots.exists(spark, f"{target}.retry{n}"):
                 n += 1
             target = f"{target}.retry{n}"
-        self._latest(self._rows(spark, upto)).write.mode("errorifexists").parquet(target)
+        rows = self._rows(spark, upto)
+        out = self._combine(rows)
+        if "batch" not in out.columns:
+            out = out.withColumn("batch", F.lit(upto).cast(rows.schema["batch"].dataType))
+        out.write.mode("errorifexists").parquet(target)
 
     def _compaction(self, spark: SparkSession, upto: int | None) -> tuple[int, str] | None:
         """The newest complete compaction covering at most batch upto, as (batch, path)."""
@@ -80,11 +80,44 @@ class UpsertLog:
         b, path = base
         return spark.read.parquet(path).unionByName(rows.where(F.col("batch") > b))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def current(self, spark: SparkSession) -> DataFrame:
+        out = self._combine(self._rows(spark))
+        return out.drop("batch") if "batch" in out.columns else out
+
+
+class UpsertLog(_BatchLog):
+    """A keyed table where the latest row of a key replaces the earlier ones.
+
+    Latest means from the latest batch, or with the greatest order column
+    when one is given (then the batch breaks ties), which makes the result
+    independent of how the input was split into batches.
+    """
+
+    def __init__(self, path: str, keys: list[str], order_by: str | None = None, compact_every: int = 20):
+        super().__init__(path, keys, compact_every)
+        self.order_by = order_by
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
         fields = list(rows.columns)
         rank = F.struct(F.col(self.order_by), F.col("batch")) if self.order_by else F.col("batch")
         picked = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*fields), rank).alias("_row"))
         return picked.select(*[F.col(f"_row.{c}").alias(c) for c in fields])
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        return self._latest(self._rows(spark)).drop("batch")
+
+class MergeLog(_BatchLog):
+    """A keyed table of measures that fold across batches: sum, max or min per column.
+
+    Each micro-batch writes its own partial aggregate per key; the table is
+    the fold of all of them. The stream itself keeps no aggregation state,
+    so nothing grows with the number of keys ever seen except the output.
+    """
+
+    FOLDS = {"sum": F.sum, "max": F.max, "min": F.min}
+
+    def __init__(self, path: str, keys: list[str], folds: dict[str, str], compact_every: int = 20):
+        super().__init__(path, keys, compact_every)
+        self.folds = folds
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        measures = [self.FOLDS[how](F.col(c)).alias(c) for c, how in self.folds.items()]
+        return rows.groupBy(*self.keys).agg(*measures)

@@ -2,7 +2,7 @@
 
 import random
 
-from setpiece.streaming.sinks import UpsertLog
+from setpiece.streaming.sinks import MergeLog, UpsertLog
 
 
 def _batches(seed=3, n=9):
@@ -72,3 +72,36 @@ def test_reader_uses_newest_complete_compaction(spark, tmp_path):
     assert log._compaction(spark, None)[0] == 7
     got = {r.key: (r.value, r.version) for r in log.current(spark).collect()}
     assert got == _want(batches, by_version=False)
+
+
+def test_merge_log_folds_partials_across_batches(spark, tmp_path):
+    rng = random.Random(13)
+    batches = []
+    for b in range(7):
+        rows = [(k, rng.randrange(5), rng.choice([None, rng.randrange(90)]), rng.choice([None, rng.random()]))
+                for k in rng.sample(range(1, 9), rng.randrange(1, 6))]
+        rows.append((0, 1, b, 0.5))
+        batches.append(rows)
+    folds = {"n": "sum", "last": "max", "xg": "sum"}
+    for every in (0, 3):
+        log = MergeLog(str(tmp_path / f"merge{every}"), ["key"], folds, compact_every=every)
+        for b, rows in enumerate(batches):
+            df = spark.createDataFrame(rows, "key int, n long, last int, xg double")
+            log.write_batch(df, b)
+            if b == 2:
+                log.write_batch(df, b)
+        want = {}
+        for rows in batches:
+            for k, n, last, xg in rows:
+                cur = want.get(k, (0, None, None))
+                lasts = [v for v in (cur[1], last) if v is not None]
+                xgs = [v for v in (cur[2], xg) if v is not None]
+                want[k] = (cur[0] + n, max(lasts) if lasts else None, sum(xgs) if xgs else None)
+        got = {r.key: (r.n, r.last, r.xg) for r in log.current(spark).collect()}
+        assert set(got) == set(want)
+        for k, (n, last, xg) in want.items():
+            assert got[k][:2] == (n, last)
+            assert (got[k][2] is None) == (xg is None)
+            if xg is not None:
+                assert abs(got[k][2] - xg) < 1e-9
+        assert log.current(spark).columns == ["key", "n", "last", "xg"]
