@@ -5,6 +5,12 @@ folder per micro-batch, overwritten on replay). The matches it touches are
 then recomputed from all their raw rows so far and committed to a
 CornerFactsStore, which replaces those matches' corners in one step. Rows
 arriving late or out of order therefore update the corners they belong to.
+
+Raw events are stored partitioned by match_id. The ids of the matches a
+micro-batch touches (at most one per match in the batch, and the batch is
+capped by maxFilesPerTrigger) become a partition filter, so only those
+matches' raw events are read, not the whole history. Frames are matched to
+those events by event id, as the batch analysis does.
 """
 
 from __future__ import annotations
@@ -42,7 +48,10 @@ class CornerFactsStream:
         events = self._all(self.raw_events, EVENT_SCHEMA)
         if events is None:
             return
-        events = events.join(touched_matches, "match_id", "left_semi")
+        ids = [r.match_id for r in touched_matches.where(F.col("match_id").isNotNull()).distinct().collect()]
+        if not ids:
+            return
+        events = events.where(F.col("match_id").isin(ids))
         frames = self._all(self.raw_frames, FRAME_SCHEMA)
         if frames is None:
             frames = self.spark.createDataFrame([], FRAME_SCHEMA)
@@ -50,7 +59,7 @@ class CornerFactsStream:
         self.store.apply_batch(events, frames)
 
     def on_events(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.raw_events}/batch=e{batch_id:012d}")
+        batch.write.mode("overwrite").partitionBy("match_id").parquet(f"{self.raw_events}/batch=e{batch_id:012d}")
         self._recompute(batch.select("match_id").distinct())
 
     def on_frames(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +67,9 @@ class CornerFactsStream:
         events = self._all(self.raw_events, EVENT_SCHEMA)
         if events is None:
             return
-        touched = events.join(batch.select(F.col("event_uuid").alias("id")), "id", "left_semi").select("match_id")
+        touched = events.select("id", "match_id").join(
+            batch.select(F.col("event_uuid").alias("id")), "id", "left_semi"
+        ).select("match_id")
         self._recompute(touched.distinct())
 
     def run(self, events_dir: str, frames_dir: str, checkpoint_dir: str) -> None:
