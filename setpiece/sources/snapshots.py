@@ -29,6 +29,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the subfolders of path; none if it does not exist."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the subfolders of path whose write finished (they hold _SUCCESS)."""
     fs, hpath, jvm = _fs(spark, path)

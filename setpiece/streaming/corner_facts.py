@@ -1,7 +1,7 @@
 """Corner facts maintained from the event and frame streams.
 
 Each micro-batch of either stream is first appended to a raw store (one
-folder per micro-batch, overwritten on replay). The matches it touches are
+folder per micro-batch, written once; see sources.generations). The matches it touches are
 then recomputed from all their raw rows so far and committed to a
 CornerFactsStore, which replaces those matches' corners in one step. Rows
 arriving late or out of order therefore update the corners they belong to.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from setpiece.config import CornerConfig
 from setpiece.plans.jobs import CornerFactsStore
+from setpiece.sources import generations
 from setpiece.sources.tables import EVENT_SCHEMA, FRAME_SCHEMA
 from setpiece.streaming.feeds import _run
 
@@ -38,11 +39,7 @@ class CornerFactsStream:
         self.raw_frames = f"{self.root}/raw_frames"
 
     def _all(self, path: str, schema) -> DataFrame | None:
-        from setpiece.sources.snapshots import exists
-
-        if not exists(self.spark, path):
-            return None
-        return self.spark.read.schema(schema).parquet(path)
+        return generations.read_batches(self.spark, path, schema)
 
     def _recompute(self, touched_matches: DataFrame) -> None:
         events = self._all(self.raw_events, EVENT_SCHEMA)
@@ -59,11 +56,11 @@ class CornerFactsStream:
         self.store.apply_batch(events, frames)
 
     def on_events(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("match_id").parquet(f"{self.raw_events}/batch=e{batch_id:012d}")
+        generations.write_batch_once(batch, self.raw_events, f"e{batch_id:012d}", partition_by=["match_id"])
         self._recompute(batch.select("match_id").distinct())
 
     def on_frames(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.raw_frames}/batch=f{batch_id:012d}")
+        generations.write_batch_once(batch, self.raw_frames, f"f{batch_id:012d}")
         events = self._all(self.raw_events, EVENT_SCHEMA)
         if events is None:
             return

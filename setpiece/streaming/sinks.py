@@ -1,10 +1,11 @@
 """Sinks for streaming outputs whose rows change over time.
 
-Both sinks keep one folder per micro-batch, written with overwrite, so a
-micro-batch replayed after a restart replaces its own files instead of
-adding a second copy. Every compact_every batches the combined table is also
-written to _compacted/upto=<batch>, visible once Spark's _SUCCESS marker is
-there; readers start from the newest complete compaction and read only the
+Both sinks keep one folder per micro-batch, written once (see
+sources.generations): a micro-batch replayed after a restart is not written
+a second time, and an attempt that stopped half-way is ignored by readers,
+so nothing is ever overwritten or deleted. Every compact_every batches the
+combined table is also written to _compacted/upto=<batch>, visible once
+Spark's _SUCCESS marker is there; readers start from the newest complete compaction and read only the
 batches after it, so reading costs the number of keys plus the recent
 batches, not the whole history. Rows are combined with aggregates whose
 partial step runs before the shuffle, so a key written in many batches
@@ -18,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setpiece.sources import snapshots
+from setpiece.sources import generations, snapshots
 
 _UPTO = re.compile(r"^upto=(\d+)$")
 
@@ -37,7 +38,7 @@ class _BatchLog:
         raise NotImplementedError
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+        generations.write_batch_once(df, self.path, f"{batch_id:012d}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(df.sparkSession, batch_id)
 
@@ -55,7 +56,7 @@ class _BatchLog:
         rows = self._rows(spark, upto)
         out = self._combine(rows)
         if "batch" not in out.columns:
-            out = out.withColumn("batch", F.lit(upto).cast(rows.schema["batch"].dataType))
+            out = out.withColumn("batch", F.lit(upto))
         out.write.mode("errorifexists").parquet(target)
 
     def _compaction(self, spark: SparkSession, upto: int | None) -> tuple[int, str] | None:
@@ -71,14 +72,19 @@ class _BatchLog:
         return best
 
     def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        rows = spark.read.parquet(self.path)
-        if upto is not None:
-            rows = rows.where(F.col("batch") <= upto)
         base = self._compaction(spark, upto)
+        after = base[0] if base is not None else -1
+
+        def keep(batch: str) -> bool:
+            return int(batch) > after and (upto is None or int(batch) <= upto)
+
+        rows = generations.read_batches(spark, self.path, keep=keep)
         if base is None:
+            if rows is None:
+                raise LookupError(f"no batch of {self.path} has been written yet")
             return rows
-        b, path = base
-        return spark.read.parquet(path).unionByName(rows.where(F.col("batch") > b))
+        compacted = spark.read.parquet(base[1])
+        return compacted if rows is None else compacted.unionByName(rows)
 
     def current(self, spark: SparkSession) -> DataFrame:
         out = self._combine(self._rows(spark))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from setpiece.plans import jobs
 from setpiece.sources.csv import read_csv_table, write_csv_atomically
-from setpiece.sources.tables import RATING_SCHEMA, read_events
+from setpiece.sources import generations, snapshots
+from setpiece.sources.tables import EVENT_SCHEMA, RATING_SCHEMA, read_events
 from tests.compare import assert_same_rows
 
 
@@ -18,20 +19,37 @@ def test_event_ingest_rerun_gives_same_table(spark, data_root):
     assert len({r.id for r in second}) == len(second)
 
 
+def _files(root):
+    out = {}
+    for folder, _, names in os.walk(root):
+        for n in names:
+            p = os.path.join(folder, n)
+            out[p] = os.stat(p).st_mtime_ns
+    return out
+
+
 def test_backfill_touches_only_chosen_matches(spark, data_root):
     tables = f"{data_root}/sf0.01"
     before = {r.match_id: r["count"] for r in jobs.event_ingest(spark, tables).groupBy("match_id").count().collect()}
     ids = sorted(before)
     chosen = ids[:1]
+    clean_path = jobs._event_paths(spark, tables)[0]
+    files_before = _files(clean_path)
+    runs_before = {r.match_id: r.run for r in spark.read.parquet(
+        snapshots.current_path(spark, generations.manifest_dir(clean_path))).collect()}
     out = jobs.event_backfill_by_match(spark, tables, chosen).collect()
     assert [r.match_id for r in out] == chosen
-    clean_path = jobs._event_paths(spark, tables)[0]
-    after = {r.match_id: r["count"] for r in spark.read.parquet(clean_path).groupBy("match_id").count().collect()}
+    current = jobs.read_clean_table(spark, clean_path, EVENT_SCHEMA, ["match_id"])
+    after = {r.match_id: r["count"] for r in current.groupBy("match_id").count().collect()}
     assert after[chosen[0]] == out[0].events
-    for m in ids[1:]:
-        files = os.listdir(f"{clean_path}/match_id={m}")
-        assert any(f.endswith(".parquet") for f in files)
     assert after == before
+    # Nothing written before was removed or rewritten.
+    files_after = _files(clean_path)
+    assert all(files_after.get(p) == t for p, t in files_before.items())
+    runs_after = {r.match_id: r.run for r in spark.read.parquet(
+        snapshots.current_path(spark, generations.manifest_dir(clean_path))).collect()}
+    assert runs_after[chosen[0]] != runs_before[chosen[0]]
+    assert all(runs_after[m] == runs_before[m] for m in ids[1:])
 
 
 def test_csv_round_trip(spark, tmp_path):
