@@ -9,13 +9,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "setpiece") -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC clock, RocksDB streaming state, no web UI."""
+def build_session(master: str = "local[8]", shuffle_partitions: int | None = None,
+                  app: str = "setpiece") -> SparkSession:
+    """A session tuned for these jobs: AQE on, UTC clock, RocksDB streaming state, no web UI.
+
+    Without shuffle_partitions, Spark's default partition count stays and
+    AQE coalesces small shuffle partitions at run time (toward the advisory
+    size) and splits skewed ones, which suits both a laptop and a cluster.
+    """
+    builder = SparkSession.builder.master(master).appName(app)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
