@@ -7,13 +7,18 @@ is the next unplayed match of both of its teams, exactly as a one-at-a-time
 replay in date order would. The number of steps is the longest chain of
 matches linked by a shared team (about the number of matches a team plays),
 not the number of matches, and every step is an ordinary distributed join
-and aggregation over the teams' current ratings. The ratings are written to
-the shared checkpoint folder after each step, so a lost executor costs at
-most one step and the plan never grows with the number of steps.
+and aggregation over the teams' current ratings. Every match of a month
+precedes every match of the next month, so the months are replayed one
+after another and a step reads only its month's (team, match) rows, from a
+table partitioned by month. The ratings are written as a table under the
+shared checkpoint folder after each step, so a lost executor costs at most
+one step and the plan never grows with the number of steps.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +68,7 @@ def team_sequence(dated: DataFrame) -> DataFrame:
     return numbered.select(
         "team_id",
         "k",
+        F.trunc("played_on", "month").alias("month"),
         "match_id",
         "home_team_id",
         "away_team_id",
@@ -77,8 +83,12 @@ def _expected_home(h: Column, a: Column) -> Column:
 
 def _step(state: DataFrame, seq: DataFrame) -> DataFrame:
     """Apply every match that is the next unplayed match of all of its teams."""
-    nxt = state.join(seq, (state.team_id == seq.team_id) & (seq.k == state.done + 1)).select(
-        state.team_id, "rating", "match_id", "home_team_id", "away_team_id", "s", "sides"
+    lookup = seq.select(
+        F.col("team_id").alias("_team"), F.col("k").alias("_k"), "match_id", "home_team_id", "away_team_id", "s",
+        "sides",
+    )
+    nxt = state.join(lookup, (F.col("team_id") == F.col("_team")) & (F.col("_k") == F.col("done") + 1)).select(
+        "team_id", "rating", "match_id", "home_team_id", "away_team_id", "s", "sides"
     )
     per_match = Window.partitionBy("match_id")
     nxt = nxt.select(
@@ -97,7 +107,7 @@ def _step(state: DataFrame, seq: DataFrame) -> DataFrame:
             + F.when(F.col("team_id") == F.col("away_team_id"), -d).otherwise(F.lit(0.0))
         ).alias("_rating"),
     )
-    out = state.join(moved, state.team_id == moved._moved, "left")
+    out = state.join(moved, F.col("team_id") == F.col("_moved"), "left")
     return out.select(
         "team_id",
         F.coalesce(F.col("_rating"), F.col("rating")).alias("rating"),
@@ -106,25 +116,38 @@ def _step(state: DataFrame, seq: DataFrame) -> DataFrame:
 
 
 def replay_elo(dated: DataFrame) -> DataFrame:
-    """Ratings after replaying dated matches (match_id, played_on, kick_off, home/away ids, s)."""
+    """Ratings after replaying dated matches (match_id, played_on, kick_off, home/away ids, s).
+
+    Intermediate tables go to a fresh folder under the shared checkpoint
+    folder. Each step's ratings are written there as a small table and read
+    back, which cuts the lineage and gives the planner their true size.
+    """
     spark = dated.sparkSession
-    shared_dir(spark)
-    seq = team_sequence(dated)
-    seq = seq.repartition("team_id", "k").checkpoint(eager=True)
-    total = seq.count()
-    state = (
-        seq.select("team_id")
-        .distinct()
-        .select("team_id", F.lit(ELO_START).alias("rating"), F.lit(0).alias("done"))
-        .checkpoint(eager=True)
+    work = f"{shared_dir(spark)}/setpiece-work/elo-{uuid.uuid4().hex}"
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    team_sequence(dated).write.partitionBy("month").parquet(f"{work}/sequence")
+    seq = spark.read.parquet(f"{work}/sequence")
+    # One row per calendar month of the archive.
+    months = seq.groupBy("month").count().orderBy("month").collect()
+    state = saved(
+        seq.select("team_id").distinct().select("team_id", F.lit(ELO_START).alias("rating"), F.lit(0).alias("done")),
+        "ratings-000000",
     )
-    applied = 0
-    while applied < total:
-        state = _step(state, seq).checkpoint(eager=True)
-        now = state.agg(F.sum("done")).first()[0] or 0
-        if now == applied:
-            raise RuntimeError("Elo replay made no progress; the match order is inconsistent")
-        applied = now
+    applied, step = 0, 0
+    for month in months:
+        rows = seq.where(F.col("month") == F.lit(month["month"]))
+        target = applied + month["count"]
+        while applied < target:
+            step += 1
+            state = saved(_step(state, rows), f"ratings-{step:06d}")
+            now = state.agg(F.sum("done")).first()[0] or 0
+            if now == applied:
+                raise RuntimeError("Elo replay made no progress; the match order is inconsistent")
+            applied = now
     return state.where(F.col("done") > 0).select(
         "team_id", "rating", F.col("done").cast("long").alias("matches")
     )
