@@ -132,6 +132,19 @@ SHOTS_BY_PLAY_PATTERN_SQL = _SHOTS + """
 SELECT team_id, play_pattern_name, shots, goals, xg, shots / sum(shots) OVER (PARTITION BY team_id) AS share FROM c
 """
 
+SET_PIECE_XG_SHARE_SQL = _SHOTS + """
+, c AS (
+    SELECT match_id, team_id, count(*) AS shots, coalesce(sum(shot_xg), 0) AS xg,
+           count(*) FILTER (WHERE play_pattern_name IN ('From Corner', 'From Free Kick', 'From Throw In'))
+               AS set_piece_shots,
+           coalesce(sum(shot_xg) FILTER (WHERE play_pattern_name IN ('From Corner', 'From Free Kick', 'From Throw In')),
+                    0) AS set_piece_xg
+    FROM sh GROUP BY match_id, team_id)
+SELECT match_id, team_id, shots, xg, set_piece_shots, set_piece_xg,
+       CASE WHEN xg > 0 THEN set_piece_xg / xg END AS set_piece_share
+FROM c
+"""
+
 SHOT_PLACEMENT_GRID_SQL = _SHOTS + """
 , g AS (
     SELECT CASE WHEN shot_end_location_y < 38.67 THEN 'left' WHEN shot_end_location_y < 41.33 THEN 'centre'

@@ -79,6 +79,27 @@ def shots_by_play_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("share", F.col("shots") / F.sum("shots").over(Window.partitionBy("team_id")))
 
 
+# Ways a possession can begin that count as set pieces.
+SET_PIECE_PATTERNS = ("From Corner", "From Free Kick", "From Throw In")
+
+
+def set_piece_xg_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and team with a shot: expected goals in total and from set-piece possessions.
+
+    set_piece_share is the set-piece part of the team's expected goals in
+    that match (null when the match's expected goals are zero), for judging
+    how much a side relies on corners, free kicks and throw-ins.
+    """
+    set_piece = F.col("play_pattern_name").isin(*SET_PIECE_PATTERNS)
+    agg = distinct_shots(spark, tables_dir).groupBy("match_id", "team_id").agg(
+        F.count(F.lit(1)).alias("shots"),
+        _xg_sum().alias("xg"),
+        F.count(F.when(set_piece, 1)).alias("set_piece_shots"),
+        _xg_sum(F.when(set_piece, F.col("shot_xg"))).alias("set_piece_xg"),
+    )
+    return agg.withColumn("set_piece_share", F.when(F.col("xg") > 0, F.col("set_piece_xg") / F.col("xg")))
+
+
 # Goal-mouth grid edges in metres: posts at y 36-44, crossbar at z 2.67.
 PLACEMENT_COLUMNS = ((38.67, "left"), (41.33, "centre"))
 PLACEMENT_HIGH_Z = 1.33
