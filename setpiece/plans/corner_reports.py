@@ -55,6 +55,30 @@ def taker_conversion(spark: SparkSession, tables_dir: str, focal: str | None = N
     )
 
 
+def taker_delivery_spread(spark: SparkSession, tables_dir: str, focal: str | None = None) -> DataFrame:
+    """Per taker and side: the usual target of their corner deliveries and how tightly they hit it.
+
+    target_x and target_y are the mean aimed end point; spread_m is the
+    root-mean-square distance of the end points from it, in metres, which
+    equals sqrt(var_pop(end_x) + var_pop(end_y)) and so needs one grouped
+    aggregation, no second pass. Deliveries without an end point are left out.
+    """
+    rows = analysis_for(spark, tables_dir, focal, with_frames=False).corner_rows.where(
+        F.col("end_x").isNotNull() & F.col("end_y").isNotNull()
+    )
+    agg = rows.groupBy("taker_team", "taker", "side").agg(
+        F.count(F.lit(1)).alias("corners"),
+        F.avg("end_x").alias("target_x"),
+        F.avg("end_y").alias("target_y"),
+        F.var_pop("end_x").alias("_vx"),
+        F.var_pop("end_y").alias("_vy"),
+    )
+    return agg.select(
+        "taker_team", "taker", "side", "corners", "target_x", "target_y",
+        F.sqrt(F.col("_vx") + F.col("_vy")).alias("spread_m"),
+    )
+
+
 def corner_technique_outcomes(spark: SparkSession, tables_dir: str, focal: str | None = None) -> DataFrame:
     """Outcome rates of corners by phase, side and delivery technique."""
     return _facts(spark, tables_dir, focal).groupBy("phase", "side", "technique").agg(

@@ -16,6 +16,13 @@ SELECT taker_team, taker, count(*) AS corners, count(*) FILTER (WHERE contact_ou
 FROM facts GROUP BY taker_team, taker
 """
 
+TAKER_DELIVERY_SPREAD_SQL = CORNER_CTES + """
+SELECT taker_team, taker, side, count(*) AS corners, avg(end_x) AS target_x, avg(end_y) AS target_y,
+       sqrt(var_pop(end_x) + var_pop(end_y)) AS spread_m
+FROM corners WHERE end_x IS NOT NULL AND end_y IS NOT NULL
+GROUP BY taker_team, taker, side
+"""
+
 CORNER_TECHNIQUE_OUTCOMES_SQL = CORNER_CTES + """
 SELECT phase, side, technique, count(*) AS corners,
        count(*) FILTER (WHERE contact_outcome = 'Won') / count(*) AS won_rate,

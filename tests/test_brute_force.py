@@ -89,3 +89,22 @@ def test_clusters_are_a_fixed_point(spark, data_root):
         best = min(cs, key=lambda c: ((x - c.center_x) ** 2 + (y - c.center_y) ** 2, c.cluster))
         counts[(team, best.cluster)] = counts.get((team, best.cluster), 0) + 1
     assert counts == {(r.team, r.cluster): r.corners for r in out}
+
+
+def test_delivery_spread_is_rms_distance_from_target(spark, data_root):
+    from setpiece.plans import corner_reports, corners
+
+    tables = f"{data_root}/sf0.1"
+    got = {(r.taker_team, r.taker, r.side): r for r in corner_reports.taker_delivery_spread(spark, tables).collect()}
+    groups = {}
+    for r in corners.corner_delivery(spark, tables).collect():
+        if r.end_x is not None and r.end_y is not None:
+            groups.setdefault((r.taker_team, r.taker, r.side), []).append((r.end_x, r.end_y))
+    assert set(got) == set(groups)
+    for key, pts in groups.items():
+        mx = sum(x for x, _ in pts) / len(pts)
+        my = sum(y for _, y in pts) / len(pts)
+        rms = (sum((x - mx) ** 2 + (y - my) ** 2 for x, y in pts) / len(pts)) ** 0.5
+        assert got[key].corners == len(pts)
+        assert abs(got[key].target_x - mx) < 1e-9 and abs(got[key].target_y - my) < 1e-9
+        assert abs(got[key].spread_m - rms) < 1e-6
