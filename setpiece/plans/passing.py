@@ -145,7 +145,8 @@ def frequent_pass_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     The route key space is fixed (96 x 96 cells), so the grouped count is a
     bounded map-side partial aggregate; counts are exact, which meets any
     approximate-share tolerance, and the share threshold is applied against
-    the total computed in the same job.
+    the total taken by a window over those bounded route counts, so the
+    events are scanned once.
     """
     passes = distinct_passes(
         spark,
@@ -159,5 +160,8 @@ def frequent_pass_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
         G.cell(F.col("pass_end_location_x"), 10.0, 11).alias("to_x"),
         G.cell(F.col("pass_end_location_y"), 10.0, 7).alias("to_y"),
     ).agg(F.count(F.lit(1)).alias("passes"))
-    total = routes.select(F.sum("passes")).scalar()
-    return routes.where(F.col("passes") >= total * ROUTE_MIN_SHARE)
+    # At most 96 x 96 route rows meet in the window that totals them.
+    total = F.sum("passes").over(Window.partitionBy())
+    return routes.withColumn("_total", total).where(F.col("passes") >= F.col("_total") * ROUTE_MIN_SHARE).drop(
+        "_total"
+    )
