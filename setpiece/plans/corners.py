@@ -213,8 +213,9 @@ class CornerAnalysis:
         return self.corner_events.where(F.col("pass_type_name") == "Corner").select(*self._label_exprs())
 
     def _with_regular_flag(self, rows: DataFrame) -> DataFrame:
-        # The regular-taker list holds at most a few takers per side of one team,
-        # so broadcasting it never grows with the event table.
+        # The regular-taker list keeps ranks 1-2 per side with ties, so it holds at
+        # most the focal team's distinct corner takers (its squad) per side: its
+        # size does not grow with the event table, and broadcasting it is safe.
         top = F.broadcast(self.regular_takers.select(F.col("side").alias("_side"), F.col("taker").alias("_taker")))
         joined = rows.join(
             top,
