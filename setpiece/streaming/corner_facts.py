@@ -9,13 +9,21 @@ arriving late or out of order therefore update the corners they belong to.
 Raw events are stored partitioned by match_id. The ids of the matches a
 micro-batch touches (at most one per match in the batch, and the batch is
 capped by maxFilesPerTrigger) become a partition filter, so only those
-matches' raw events are read, not the whole history. Frames are matched to
-those events by event id, as the batch analysis does.
+matches' raw events are read, not the whole history.
+
+Only frames recorded at corner kicks change corner facts. Raw frames are
+stored partitioned by a hash bucket of their event id, and a small corner
+index (id and match of every corner delivery) is kept beside the raw events.
+A recompute reads only the frame buckets of its matches' corners (at most
+FRAME_BUCKETS numbers pass through the driver), and a frame batch finds the
+matches it touches in the corner index, not in the raw events. Frames are
+matched to events by event id, as the batch analysis does, so nothing
+relies on a frame's own match_id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpiece.config import CornerConfig
@@ -24,6 +32,9 @@ from setpiece.sources import generations
 from setpiece.sources.tables import EVENT_SCHEMA, FRAME_SCHEMA
 from setpiece.streaming.feeds import _run
 
+# Hash buckets of raw frames by event id.
+FRAME_BUCKETS = 64
+
 STREAM_FACT_COLUMNS = [
     "corner_id", "possession_id", "contact_outcome", "contact_type", "last_shot_class", "box_balance",
     "regular_taker",
@@ -37,10 +48,15 @@ class CornerFactsStream:
         self.store = CornerFactsStore(spark, f"{self.root}/store", cfg)
         self.raw_events = f"{self.root}/raw_events"
         self.raw_frames = f"{self.root}/raw_frames"
+        self.corner_index = f"{self.root}/corner_index"
 
     def _all(self, path: str, schema) -> DataFrame | None:
         return generations.read_batches(self.spark, path, schema)
 
+    @staticmethod
+    def _bucket(event_id: Column) -> Column:
+        return F.pmod(F.xxhash64(event_id), F.lit(FRAME_BUCKETS))
+
     def _recompute(self, touched_matches: DataFrame) -> None:
         events = self._all(self.raw_events, EVENT_SCHEMA)
         if events is None:
@@ -49,24 +65,29 @@ class CornerFactsStream:
         if not ids:
             return
         events = events.where(F.col("match_id").isin(ids))
+        corner_ids = events.where(F.col("pass_type_name") == "Corner").select("id")
+        buckets = [r.b for r in corner_ids.select(self._bucket(F.col("id")).alias("b")).distinct().collect()]
         frames = self._all(self.raw_frames, FRAME_SCHEMA)
-        if frames is None:
+        if frames is None or not buckets:
             frames = self.spark.createDataFrame([], FRAME_SCHEMA)
-        frames = frames.join(events.select(F.col("id").alias("event_uuid")), "event_uuid", "left_semi")
+        else:
+            frames = frames.where(F.col("bucket").isin(buckets)).drop("bucket")
+        frames = frames.join(corner_ids.select(F.col("id").alias("event_uuid")), "event_uuid", "left_semi")
         self.store.apply_batch(events, frames)
 
     def on_events(self, batch: DataFrame, batch_id: int) -> None:
         generations.write_batch_once(batch, self.raw_events, f"e{batch_id:012d}", partition_by=["match_id"])
+        corners = batch.where(F.col("pass_type_name") == "Corner").select("id", "match_id")
+        generations.write_batch_once(corners, self.corner_index, f"e{batch_id:012d}")
         self._recompute(batch.select("match_id").distinct())
 
     def on_frames(self, batch: DataFrame, batch_id: int) -> None:
-        generations.write_batch_once(batch, self.raw_frames, f"f{batch_id:012d}")
-        events = self._all(self.raw_events, EVENT_SCHEMA)
-        if events is None:
+        bucketed = batch.withColumn("bucket", self._bucket(F.col("event_uuid")))
+        generations.write_batch_once(bucketed, self.raw_frames, f"f{batch_id:012d}", partition_by=["bucket"])
+        index = self._all(self.corner_index, "id string, match_id long")
+        if index is None:
             return
-        touched = events.select("id", "match_id").join(
-            batch.select(F.col("event_uuid").alias("id")), "id", "left_semi"
-        ).select("match_id")
+        touched = index.join(batch.select(F.col("event_uuid").alias("id")), "id", "left_semi").select("match_id")
         self._recompute(touched.distinct())
 
     def run(self, events_dir: str, frames_dir: str, checkpoint_dir: str) -> None:
