@@ -175,6 +175,24 @@ def first_contact_player_ranking(spark: SparkSession, tables_dir: str, focal: st
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def defensive_first_contacts(spark: SparkSession, tables_dir: str, focal: str | None = None) -> DataFrame:
+    """Focal-team players who make the first contact at corners the team concedes.
+
+    Per player: contacts (conceded corners where they touched the delivery
+    first), no_shot (of those, corners whose possession ended without a
+    shot) and no_shot_share, for judging who defends corners best.
+    """
+    cfg = config_for(spark, focal)
+    rows = _facts(spark, tables_dir, focal).where(
+        (F.col("phase") == "Defensive") & (F.col("contact_team") == cfg.focal_team)
+        & F.col("contact_player").isNotNull()
+    )
+    agg = rows.groupBy("contact_player").agg(
+        F.count(F.lit(1)).alias("contacts"), _count(F.col("possession_outcome") == "No shot").alias("no_shot")
+    )
+    return agg.withColumn("no_shot_share", F.col("no_shot") / F.col("contacts"))
+
+
 def match_corner_counts(spark: SparkSession, tables_dir: str, focal: str | None = None) -> DataFrame:
     """Corners taken by each side of every match beside that side's result."""
     cur = current_versions(read_matches(spark, tables_dir))

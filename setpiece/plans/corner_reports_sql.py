@@ -79,6 +79,16 @@ SELECT k.team, k.taken, k.taken_won, k.taken_shots, k.taken_goals, coalesce(c.co
 FROM taken k LEFT JOIN conceded c USING (team)
 """
 
+DEFENSIVE_FIRST_CONTACTS_SQL = CORNER_CTES + """
+, agg AS (
+    SELECT contact_player, count(*) AS contacts, count(*) FILTER (WHERE possession_outcome = 'No shot') AS no_shot
+    FROM facts
+    WHERE phase = 'Defensive' AND contact_team = {focal} AND contact_player IS NOT NULL
+    GROUP BY contact_player
+)
+SELECT contact_player, contacts, no_shot, no_shot / contacts AS no_shot_share FROM agg
+"""
+
 FIRST_CONTACT_PLAYER_RANKING_SQL = CORNER_CTES + """
 , agg AS (
     SELECT f.contact_team, f.contact_player, count(*) AS contacts,
