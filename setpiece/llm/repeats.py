@@ -32,7 +32,7 @@ _FILTER_BITS = 1 << 27
 
 
 def _anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, anchor place, first window, windows) of every run of windows with one anchor."""
+    """Hashes of all GRAM-byte strings; anchor, first window and windows of every run with one anchor."""
     hashes, reach, factor = _BYTES[raw], 1, np.array([0x9E3779B97F4A7C15], np.uint64)
     while reach < GRAM:
         hashes = hashes[:-reach] * factor + hashes[reach:] if len(hashes) > reach else hashes[:0]
@@ -55,7 +55,7 @@ def _anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     after = np.append(first[1:], len(least))
     ends = np.minimum(after, offsets[np.searchsorted(offsets, first, side="right")] - SPAN + 1)
     place = first + ((least[first] - first.astype(np.uint64)) & _PLACE).astype(np.int64)
-    return hashes[place], place, first, ends - first
+    return hashes, place, first, ends - first
 
 
 def _identified(docs: DataFrame, text: str) -> DataFrame:
@@ -70,32 +70,47 @@ def _identity(docs: DataFrame, text: str) -> Column:
 def _repeated_anchors(rows: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(_anchored_runs(*bytes_of(piece.column("text")))[0].view(np.int64))], ["anchor"])
+            hashes, place, _, _ = _anchored_runs(*bytes_of(piece.column("text")))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[place].view(np.int64))], ["anchor"])
 
     return rows.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
 
 
-def _suspects(rows: DataFrame) -> DataFrame:
-    """Runs whose anchor occurs elsewhere, with their bytes."""
-    marks = membership(_repeated_anchors(rows), "anchor", _FILTER_BITS)
+def _contents(hashes: np.ndarray, place: np.ndarray, first: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """Hash of each run's bytes and its anchor's place in them, from the hashes of the strings that cover it."""
+    last = many + SPAN - 1 - GRAM
+    out = mix((place - first + (many << 10)).astype(np.uint64))
+    for step in range(0, 2 * SPAN, GRAM):
+        out = mix(out + hashes[first + np.minimum(step, last)])
+    return out
+
+
+def _runs(rows: DataFrame, marks: np.ndarray, chosen: np.ndarray | None = None) -> DataFrame:
+    """Runs whose anchor is marked; with `chosen`, only the chosen ones, and their bytes."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             raw, offsets = bytes_of(piece.column("text"))
-            anchor, place, first, many = _anchored_runs(raw, offsets)
-            known = passes(marks, anchor)
-            anchor, place, first, many = anchor[known], place[known], first[known], many[known]
+            hashes, place, first, many = _anchored_runs(raw, offsets)
+            known = passes(marks, hashes[place])
+            place, first, many = place[known], first[known], many[known]
+            content = _contents(hashes, place, first, many)
             text = np.searchsorted(offsets, first, side="right") - 1
-            size = many + SPAN - 1
-            begin = np.concatenate([[0], np.cumsum(size)])
-            taken = raw[np.arange(begin[-1]) + np.repeat(first - begin[:-1], size)]
-            run = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(begin.astype(np.int32)), pa.py_buffer(taken)])
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(pa.array(text)), piece.column("identity").take(pa.array(text)),
-                 pa.array((first - offsets[text]).astype(np.int32)), pa.array(many.astype(np.int32)),
-                 pa.array(anchor.view(np.int64)), run], ["doc_id", "identity", "start", "windows", "anchor", "run"])
-
-    return rows.mapInArrow(runs, "doc_id long, identity long, start int, windows int, anchor long, run binary")
+            identity = piece.column("identity").to_numpy()[text]
+            columns = {"doc": piece.column("doc").to_numpy()[text], "identity": identity,
+                       "start": (first - offsets[text]).astype(np.int32), "windows": many.astype(np.int32),
+                       "anchor": hashes[place].view(np.int64), "content": content.view(np.int64)}
+            if chosen is not None:
+                kept = passes(chosen, columns["content"] ^ identity)
+                columns, first, size = {n: c[kept] for n, c in columns.items()}, first[kept], many[kept] + SPAN - 1
+                begin = np.concatenate([[0], np.cumsum(size)])
+                taken = raw[np.arange(begin[-1]) + np.repeat(first - begin[:-1], size)]
+                columns["run"] = pa.Array.from_buffers(
+                    pa.binary(), len(first), [None, pa.py_buffer(begin.astype(np.int32)), pa.py_buffer(taken)])
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc long, identity long, start int, windows int, anchor long, content long"
+    return rows.mapInArrow(runs, schema if chosen is None else f"{schema}, run binary")
 
 
 class SuffixLevels:
@@ -150,17 +165,20 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     Earlier is a smaller doc_id, null last, or an earlier start in the same
     text. Rows equal in id and text count as one document.
     """
-    runs = saved(_suspects(_identified(docs, text)).withColumn(
-        "at", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "identity", "start"))
-        .withColumn("content", F.xxhash64("anchor", "run")))
-    firsts = saved(runs.groupBy("anchor", "content").agg(F.min("at").alias("least")))
-    later = (runs.select("identity", "start", "windows", "at", "content").join(firsts.select("content", "least"), "content")
-             .where(F.col("at") > F.col("least")).select("identity", "start", "windows"))
+    rows = _identified(docs, text).withColumn("doc", F.coalesce("doc_id", F.lit(2**63 - 1)))
+    marks = membership(_repeated_anchors(rows), "anchor", _FILTER_BITS)
+    runs = saved(_runs(rows, marks))
+    firsts = saved(runs.groupBy("content").agg(F.min(F.struct("doc", "identity", "start")).alias("least"),
+                                               F.first("anchor").alias("anchor")))
+    later = (runs.select("content", "doc", "identity", "start", "windows").join(firsts.select("content", "least"), "content")
+             .where(F.struct("doc", "identity", "start") > F.col("least")).select("identity", "start", "windows"))
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    unclear = saved(runs.join(firsts.join(mixed, "anchor").select("content", F.col("least").alias("at")), ["content", "at"])
-                    .dropDuplicates(["content"]).select("anchor", "at", "identity", "start", "run"))
+    chosen = saved(firsts.join(mixed, "anchor").select("content", "least.identity", "least.start"))
+    picked = membership(chosen.select(F.col("content").bitwiseXOR(F.col("identity")).alias("mark")), "mark", _FILTER_BITS)
+    unclear = saved(_runs(rows, marks, picked).join(chosen, ["content", "identity", "start"])
+                    .dropDuplicates(["content"]).select("anchor", "doc", "identity", "start", "run"))
     tasks = 1 + unclear.count() // RUNS_PER_TASK
-    compared = (unclear.repartition(tasks, "anchor").sortWithinPartitions("at").select("identity", "start", "run")
+    compared = (unclear.repartition(tasks, "anchor").sortWithinPartitions("doc", "identity", "start").select("identity", "start", "run")
                 .mapInArrow(_compare, "identity long, start int, windows int"))
     return later.union(compared)
 
