@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setpiece.llm.tables import column, documents
+from setpiece.llm.tables import column, documents, small
 from setpiece.llm.texts import ALNUM, LOWER, bytes_of, mix, ngrams, pieces, words
 
 BUCKETS = 1 << 17
@@ -86,15 +86,24 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "share": pa.array([x for _, x in bags], pa.list_(pa.float32()))})
 
 
-def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> Scorer:
-    """A scorer learned from (text, toxic) rows, of which up to `rows` toxic and three times as many others are used.
+def training_sample(labels: DataFrame, rows: int = TRAIN_ROWS) -> DataFrame:
+    """Up to `rows` toxic doc_ids and three times as many others, with their label.
 
-    The rows are chosen by a hash of the text, so reruns agree. Without rows
-    of both classes every text scores the share of toxic rows, or 0.
+    Held-out ids and ids with two different labels are left out. The choice
+    goes by a hash of the id, so reruns agree.
+    """
+    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
+        F.min("toxic").alias("toxic"), F.max("toxic").alias("other")).where("toxic = other").drop("other")
+    order = F.xxhash64("doc_id")
+    return known.where("toxic = 1").orderBy(order).limit(rows).union(
+        known.where("toxic = 0").orderBy(order).limit(3 * rows)).withColumn("toxic", F.col("toxic").cast("int"))
+
+
+def train(chosen: DataFrame) -> Scorer:
+    """A scorer learned from (text, toxic) rows, which must be few enough for one machine.
+
+    If all rows have one label, every text scores 1 or 0 alike; without rows, 0.
     """
-    known = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64("text")
-    chosen = known.where("toxic = 1").orderBy(order).limit(rows).union(known.where("toxic = 0").orderBy(order).limit(3 * rows))
     table = chosen.repartition(16).mapInArrow(_bags, "toxic int, bucket array<int>, share array<float>").toArrow().combine_chunks()
     toxic = table.column("toxic").to_numpy()
     if len(set(toxic)) < 2:
@@ -153,10 +162,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def scorer_for(docs: DataFrame, labels: DataFrame) -> Scorer:
-    """Trained on the labelled documents that are not held out; ids with two different labels are left out."""
-    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
-        F.min("toxic").alias("toxic"), F.max("toxic").alias("other")).where("toxic = other").drop("other")
-    return train(docs.select(column(docs, "doc_id", "long").alias("doc_id"), "text").join(known, "doc_id"))
+    """Trained on a bounded sample of the labelled documents that are not held out."""
+    sample = small(training_sample(labels))
+    return train(docs.select(column(docs, "doc_id", "long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                 .join(sample, "doc_id").select("text", "toxic"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
