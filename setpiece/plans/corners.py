@@ -216,15 +216,15 @@ class CornerAnalysis:
         # The regular-taker list keeps ranks 1-2 per side with ties, so it holds at
         # most the focal team's distinct corner takers (its squad) per side: its
         # size does not grow with the event table, and broadcasting it is safe.
-        top = F.broadcast(self.regular_takers.select(F.col("side").alias("_side"), F.col("taker").alias("_taker")))
+        top = F.broadcast(self.regular_takers.select(F.col("side").alias("_side"), F.col("taker").alias("_taker"), F.lit(True).alias("_hit")))
         joined = rows.join(
             top,
             F.col("taker").eqNullSafe(F.col("_taker")) & F.col("side").eqNullSafe(F.col("_side")),
             "left",
         )
         return joined.withColumn(
-            "regular_taker", F.when(F.col("_side").isNotNull() | F.col("_taker").isNotNull(), "YES").otherwise("NO")
-        ).drop("_side", "_taker")
+            "regular_taker", F.when(F.col("_hit"), "YES").otherwise("NO")
+        ).drop("_side", "_taker", "_hit")
 
     @cached_property
     def regular_takers(self) -> DataFrame:
