@@ -16,6 +16,8 @@ from setpiece.operators.dedupe import distinct_events
 from setpiece.plans.corners import POSSESSION_KEYS, analysis_for
 from setpiece.sources.tables import read_events
 
+SUMMARY_FIELDS = ["match_id", "possession", "possession_team_name", "play_pattern_name", "period", "timestamp",
+                  "event_index", "type_name", "shot_outcome_name", "shot_xg"]
 
 
 def is_goal() -> Column:
@@ -58,9 +60,7 @@ def summarize_possessions(events: DataFrame) -> DataFrame:
 
 def possession_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per possession: team, pattern, size, clock span, shots, goals and expected goals."""
-    cols = ["match_id", "possession", "possession_team_name", "play_pattern_name", "period", "timestamp",
-            "event_index", "type_name", "shot_outcome_name", "shot_xg"]
-    return summarize_possessions(clean_events(spark, tables_dir, cols))
+    return summarize_possessions(clean_events(spark, tables_dir, SUMMARY_FIELDS))
 
 
 def possession_type_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Sinks for streaming outputs whose rows change over time.
+"""Sinks for streaming outputs with keys.
 
-Both sinks keep one folder per micro-batch, written once (see
+All sinks keep one folder per micro-batch, written once (see
 sources.generations): a micro-batch replayed after a restart is not written
 a second time, and an attempt that stopped half-way is ignored by readers,
 so nothing is ever overwritten or deleted. Every compact_every batches the
@@ -127,3 +127,22 @@ class MergeLog(_BatchLog):
     def _combine(self, rows: DataFrame) -> DataFrame:
         measures = [self.FOLDS[how](F.col(c)).alias(c) for c, how in self.folds.items()]
         return rows.groupBy(*self.keys).agg(*measures)
+
+
+class OnceLog(_BatchLog):
+    """A feed to which the row of each key is added once, by the first batch that brings it.
+
+    A batch is held against the keys of earlier batches only, so a replay
+    adds what its first attempt would have added. Nothing depends on how late
+    a repeated row arrives.
+    """
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        fresh = df.dropDuplicates(self.keys)
+        if generations.finished_batches(df.sparkSession, self.path, lambda batch: int(batch) < batch_id):
+            earlier = self._rows(df.sparkSession, batch_id - 1).select(*self.keys)
+            fresh = fresh.join(earlier, self.keys, "left_anti")
+        super().write_batch(fresh, batch_id)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows
