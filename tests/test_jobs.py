@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from setpiece.plans import jobs
-from setpiece.sources.csv import read_csv_table, write_csv_atomically
+from setpiece.sources.csv import load_csv_tables, read_csv_table, write_csv_atomically
 from setpiece.sources import generations, snapshots
-from setpiece.sources.tables import EVENT_SCHEMA, RATING_SCHEMA, read_events
+from setpiece.sources.tables import EVENT_SCHEMA, RATING_SCHEMA, SCHEMAS, SchemaMismatch, read_events, read_table
 from tests.compare import assert_same_rows
 
 
@@ -79,3 +80,24 @@ def test_quarantine_holds_unorderable_rows(spark, data_root):
     bad = raw.where(F.col("timestamp").isNull()).select("id").distinct().count()
     assert quarantine.select("id").distinct().count() == bad
     assert clean.join(quarantine, "id", "left_semi").count() == 0
+
+
+def test_report_from_csv_equals_report_from_parquet(spark, data_root, tmp_path):
+    tables, files = f"{data_root}/sf0.001", {}
+    for name in SCHEMAS:
+        rows = read_table(spark, tables, name)
+        if name == "match_events":  # a made-up line break inside a name, and headers with dots
+            rows = rows.withColumn("player_name", F.concat("player_name", F.lit("\nJr"))).drop("received_at")
+            rows = rows.withColumnsRenamed({"event_index": "index", "pass_end_location_x": "pass.end_location.x"})
+        files[name] = write_csv_atomically(rows, f"{tmp_path}/csv", name)
+    load_csv_tables(spark, files, f"{tmp_path}/tables", renames={"index": "event_index"})
+    want = jobs.run_corner_report(spark, tables, f"{tmp_path}/a").collect()
+    assert jobs.run_corner_report(spark, f"{tmp_path}/tables", f"{tmp_path}/b").collect() == want
+    for name in [r.name for r in want]:
+        a, b = (spark.read.csv(f"{tmp_path}/{side}/{name}", header=True, multiLine=True, escape='"') for side in "ab")
+        b = b.select(*[F.regexp_replace(c, "\nJr", "").alias(c) for c in b.columns])
+        assert_same_rows(b.collect(), a.collect())
+    weeks = [int(r.match_week) for r in spark.read.csv(f"{tmp_path}/a/match_summary", header=True).collect()]
+    assert weeks == sorted(weeks)
+    with pytest.raises(SchemaMismatch, match="event_index"):
+        load_csv_tables(spark, {"match_events": files["match_events"]}, f"{tmp_path}/other")
