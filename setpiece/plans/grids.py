@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpiece.functions import geometry as G
+from setpiece.operators.dedupe import distinct_events
 from setpiece.plans.corners import analysis_for
 from setpiece.session import shared_dir
 from setpiece.sources.tables import read_events
@@ -32,9 +33,11 @@ def _xt_solver(tol: float):
         trans = np.zeros((n, n))
         for r in pdf.itertuples(index=False):
             c = int(r.cell_x) * CELLS_Y + int(r.cell_y)
-            if r.kind == "cell":
-                actions[c], shots[c], goals[c], moves[c] = r.actions, r.shots, r.goals, r.moves
-            else:
+            actions[c] += r.actions
+            shots[c] += r.shots
+            goals[c] += r.goals
+            moves[c] += r.moves
+            if r.moves:
                 trans[c, int(r.to_x) * CELLS_Y + int(r.to_y)] += r.moves
         with np.errstate(divide="ignore", invalid="ignore"):
             s = np.where(actions > 0, shots / np.maximum(actions, 1), 0.0)
@@ -61,15 +64,16 @@ def _xt_solver(tol: float):
 def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected threat of every 10-metre pitch cell from ball movement and shot conversion.
 
-    Spark counts actions per cell and moves per (cell, cell) pair with
-    partial aggregation; the value iteration then runs once on those bounded
+    Spark counts actions per cell and, for moves, the cell they end in, with
+    partial aggregation over one scan; the value iteration then runs once on those bounded
     counts (96 cells) in a single grouped task.
     """
-    ev = (
+    ev = distinct_events(
         read_events(spark, tables_dir)
         .where(F.col("location_x").isNotNull() & F.col("location_y").isNotNull()
                & F.col("type_name").isin("Shot", "Pass", "Carry"))
-        .dropDuplicates(["id"])
+        .select("id", "type_name", "location_x", "location_y", "pass_end_location_x", "pass_end_location_y",
+                "pass_outcome_name", "carry_end_location_x", "carry_end_location_y", "shot_outcome_name")
     )
     end_x = F.when(F.col("type_name") == "Pass", F.col("pass_end_location_x")).otherwise(F.col("carry_end_location_x"))
     end_y = F.when(F.col("type_name") == "Pass", F.col("pass_end_location_y")).otherwise(F.col("carry_end_location_y"))
@@ -80,22 +84,16 @@ def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = ev.select(
         G.cell(F.col("location_x"), CELL_M, CELLS_X - 1).alias("cell_x"),
         G.cell(F.col("location_y"), CELL_M, CELLS_Y - 1).alias("cell_y"),
-        G.cell(end_x, CELL_M, CELLS_X - 1).alias("to_x"),
-        G.cell(end_y, CELL_M, CELLS_Y - 1).alias("to_y"),
+        F.when(is_move, G.cell(end_x, CELL_M, CELLS_X - 1)).alias("to_x"),
+        F.when(is_move, G.cell(end_y, CELL_M, CELLS_Y - 1)).alias("to_y"),
         F.col("type_name"), F.col("shot_outcome_name"), is_move.alias("is_move"),
     )
-    per_cell = cells.groupBy("cell_x", "cell_y").agg(
+    counts = cells.groupBy("cell_x", "cell_y", "to_x", "to_y").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count(F.when(F.col("type_name") == "Shot", 1)).alias("shots"),
         F.count(F.when((F.col("type_name") == "Shot") & (F.col("shot_outcome_name") == "Goal"), 1)).alias("goals"),
         F.count(F.when(F.col("is_move"), 1)).alias("moves"),
-    ).select(F.lit("cell").alias("kind"), "cell_x", "cell_y", F.lit(None).cast("int").alias("to_x"),
-             F.lit(None).cast("int").alias("to_y"), "actions", "shots", "goals", "moves")
-    per_move = cells.where("is_move").groupBy("cell_x", "cell_y", "to_x", "to_y").agg(
-        F.count(F.lit(1)).alias("moves")
-    ).select(F.lit("move").alias("kind"), "cell_x", "cell_y", "to_x", "to_y", F.lit(0).cast("long").alias("actions"),
-             F.lit(0).cast("long").alias("shots"), F.lit(0).cast("long").alias("goals"), "moves")
-    counts = per_cell.unionByName(per_move)
+    )
     return counts.groupBy(F.lit(0).alias("_grid")).applyInPandas(_xt_solver(XT_TOLERANCE), XT_SCHEMA)
 
 
