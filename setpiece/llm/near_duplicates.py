@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,12 +228,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = SI
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each group, with its own columns; rows repeated with id and text stay once."""
-    kept = saved(near_duplicate_groups(docs, size, similarity).where("identity = keeper").groupBy("identity").count())
-    rest = docs.withColumn("_identity", identity_of(docs)).join(kept.withColumnRenamed("identity", "_identity"), "_identity", "left_semi")
-    if not kept.where("count > 1").isEmpty():
-        rest = rest.dropDuplicates(["_identity"])
-    return rest.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of each group, with its own columns; rows repeated with id and text stay once.
+
+    Only rows that may be copies are shuffled: a bitmap of their identities
+    tells most others, which stay where they are, texts and all.
+    """
+    groups = near_duplicate_groups(docs, size, similarity).select("identity", (F.col("identity") == F.col("keeper")).alias("keeps"))
+    copies = saved(groups.groupBy("identity").agg(F.first("keeps").alias("keeps"), F.count("*").alias("rows"))
+                   .where("rows > 1 or not keeps").select("identity", "keeps"))
+    marks = membership(copies, "identity")
+
+    @F.pandas_udf("boolean")
+    def suspect(identity: pd.Series) -> pd.Series:
+        return pd.Series(passes(marks, identity.to_numpy()))
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), identity_of(docs).alias("identity"))
+    asked = rows.where(suspect("identity")).join(copies.where("not keeps"), "identity", "left_anti")
+    return rows.where(~suspect("identity")).union(
+        asked.groupBy("identity").agg(F.first("row").alias("row")).select("row", "identity")).select(
+        *[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
