@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setpiece.config import config_for
 from setpiece.functions import geometry as G
 from setpiece.operators.dedupe import distinct_rows
 from setpiece.plans.corners import analysis_for
@@ -54,31 +55,22 @@ def frame_team_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corner_marking_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each outfield player in the box at a corner, the distance to the nearest opponent."""
-    a = analysis_for(spark, tables_dir)
+    """For each outfield player in the box at a corner, the distance to the nearest opponent.
+
+    Every frame's players are collected once and measured against each other.
+    """
     rows, _ = corner_frame_rows(spark, tables_dir)
-    rows = rows.where(F.col("teammate").isNotNull())
-    cfg = a.cfg
-    subjects = rows.where(
-        G.in_box(F.col("location_x"), F.col("location_y"), cfg.box_min_x, cfg.box_y_range)
-        & (F.col("keeper") == F.lit(False))
-    )
-    # Players of one side per frame, as a list the other side measures against.
-    sides = rows.groupBy("event_uuid", "teammate").agg(
-        F.collect_list(F.struct("location_x", "location_y")).alias("players")
-    ).select(
-        F.col("event_uuid").alias("_frame"), (~F.col("teammate")).alias("_against"), "players"
-    )
-    joined = subjects.join(
-        sides, (F.col("event_uuid") == F.col("_frame")) & (F.col("teammate") == F.col("_against")), "left"
-    )
-    x, y = F.col("location_x"), F.col("location_y")
-    dists = F.transform(
-        F.coalesce(F.col("players"), F.array().cast("array<struct<location_x:double,location_y:double>>")),
-        lambda o: G.distance(x, y, o["location_x"], o["location_y"]),
+    cfg = config_for(spark)
+    frames = rows.where(F.col("teammate").isNotNull()).groupBy("corner_id").agg(
+        F.collect_list(F.struct("teammate", "keeper", F.col("location_x").alias("x"), F.col("location_y").alias("y"))).alias("players")
     )
-    return joined.select(
-        "corner_id", "teammate", x.alias("x"), y.alias("y"), F.array_min(dists).alias("nearest_m")
+    subject = F.col("subject")
+    opponents = F.filter("players", lambda o: o["teammate"] != subject["teammate"])
+    nearest = F.array_min(F.transform(opponents, lambda o: G.distance(subject["x"], subject["y"], o["x"], o["y"])))
+    return (
+        frames.select("corner_id", "players", F.explode("players").alias("subject"))
+        .where(G.in_box(subject["x"], subject["y"], cfg.box_min_x, cfg.box_y_range) & ~subject["keeper"])
+        .select("corner_id", "subject.teammate", "subject.x", "subject.y", nearest.alias("nearest_m"))
     )
 
 
