@@ -9,6 +9,7 @@ contributes to both training and scoring.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpiece.plans.corners import analysis_for
+from setpiece.session import shared_dir
 from setpiece.sources.tables import read_events
 
 HOLDOUT_EVERY = 5
+MAX_ITERATIONS = 200
 # Centre of the goal the attacking side shoots at, and the goal width, in metres.
 GOAL_X, GOAL_Y, GOAL_HALF_WIDTH = 120.0, 40.0, 4.0
 
@@ -29,25 +32,26 @@ def is_holdout(match_id) -> F.Column:
     return F.col(match_id) % HOLDOUT_EVERY == 0
 
 
-def _categorical(col: str) -> tuple[StringIndexer, OneHotEncoder, str]:
-    idx = StringIndexer(inputCol=col, outputCol=f"{col}_idx", handleInvalid="keep")
-    enc = OneHotEncoder(inputCol=f"{col}_idx", outputCol=f"{col}_vec", handleInvalid="keep")
-    return idx, enc, f"{col}_vec"
-
-
-def fit_and_score(train: DataFrame, test: DataFrame, categorical: list[str], numeric: list[str],
-                  reg: float) -> DataFrame:
-    """Fit a logistic regression on train (label column 'label') and add 'prob' to test."""
-    stages, features = [], list(numeric)
-    for c in categorical:
-        idx, enc, out = _categorical(c)
-        stages += [idx, enc]
-        features.append(out)
-    stages.append(VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                                     standardization=True, maxIter=200))
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(test).withColumn("prob", vector_to_array("probability")[1])
+def fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str], reg: float) -> DataFrame:
+    """Fit a logistic regression (label column 'label') and add 'prob' to the held-out rows.
+
+    The rows are written to the shared folder first, as every pass of the fit
+    reads them. A fit that has not settled after MAX_ITERATIONS is an error.
+    """
+    path = f"{shared_dir(rows.sparkSession)}/setpiece-work/model-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    indexed, encoded = [f"{c}_idx" for c in categorical], [f"{c}_vec" for c in categorical]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*numeric, *encoded], outputCol="features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
+                           standardization=True, maxIter=MAX_ITERATIONS),
+    ]).fit(rows.where(~is_holdout("match_id")))
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the regression has not settled after {MAX_ITERATIONS} iterations")
+    return model.transform(rows.where(is_holdout("match_id"))).withColumn("prob", vector_to_array("probability")[1])
 
 
 def shot_features(df: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def xg_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     feats = shot_features(shots)
     scored = fit_and_score(
-        feats.where(~is_holdout("match_id")), feats.where(is_holdout("match_id")),
+        feats,
         ["body_part", "pattern"], ["distance", "log_distance", "angle", "location_x", "location_y"], reg=0.001,
     )
     return scored.select(F.col("id").alias("shot_id"), "match_id", F.col("prob").alias("goal_prob"))
@@ -97,7 +101,7 @@ def corner_shot_model(spark: SparkSession, tables_dir: str, focal: str | None =
         F.col("focal_in_box").isNull().cast("double").alias("no_box_count"),
     )
     scored = fit_and_score(
-        df.where(~is_holdout("match_id")), df.where(is_holdout("match_id")),
+        df,
         ["side", "technique", "foot", "length_class", "phase"],
         ["end_x", "end_y", "zone_x", "zone_y", "focal_in_box", "opponents_in_box", "no_box_count"], reg=1.0,
     )
