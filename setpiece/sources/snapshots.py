@@ -71,14 +71,18 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def commit(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write df as the next snapshot of table_dir and return its path."""
-    spark = df.sparkSession
-    fs, hpath, jvm = _fs(spark, table_dir)
+def next_path(spark: SparkSession, table_dir: str) -> str:
+    """Folder for the next snapshot of table_dir, after all that were begun."""
+    fs, hpath, _ = _fs(spark, table_dir)
     taken = []
     if fs.exists(hpath):
         taken = [int(m.group(1)) for st in fs.listStatus(hpath) if (m := _VERSION.match(st.getPath().getName()))]
-    path = f"{table_dir}/v{(max(taken) + 1 if taken else 1):06d}"
+    return f"{table_dir}/v{(max(taken) + 1 if taken else 1):06d}"
+
+
+def commit(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+    """Write df as the next snapshot of table_dir and return its path."""
+    path = next_path(df.sparkSession, table_dir)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -61,8 +61,12 @@ def test_csv_round_trip(spark, tmp_path):
     path = write_csv_atomically(df, str(tmp_path), "ratings")
     back = read_csv_table(spark, path, RATING_SCHEMA)
     assert_same_rows(back.collect(), rows)
+    broken = df.withColumn("team_name", F.raise_error(F.lit("stopped while writing")).cast("string"))
+    with pytest.raises(Exception, match="stopped while writing"):
+        write_csv_atomically(broken, str(tmp_path), "ratings")
+    assert snapshots.current_path(spark, f"{tmp_path}/ratings") == path
     write_csv_atomically(df.limit(1), str(tmp_path), "ratings")
-    assert read_csv_table(spark, path, RATING_SCHEMA).count() == 1
+    assert read_csv_table(spark, snapshots.current_path(spark, f"{tmp_path}/ratings"), RATING_SCHEMA).count() == 1
 
 
 def test_report_job_counts_written_rows(spark, data_root, tmp_path):
@@ -70,7 +74,7 @@ def test_report_job_counts_written_rows(spark, data_root, tmp_path):
     out = {r.name: r.rows for r in jobs.run_corner_report(spark, tables, str(tmp_path)).collect()}
     assert set(out) == {"match_summary", "corner_facts", "corner_frames", "corner_shots"}
     for name, n in out.items():
-        assert spark.read.option("header", True).csv(f"{tmp_path}/{name}").count() == n
+        assert spark.read.option("header", True).csv(snapshots.current_path(spark, f"{tmp_path}/{name}")).count() == n
     assert out["corner_facts"] > 0
 
 
@@ -94,10 +98,10 @@ def test_report_from_csv_equals_report_from_parquet(spark, data_root, tmp_path):
     want = jobs.run_corner_report(spark, tables, f"{tmp_path}/a").collect()
     assert jobs.run_corner_report(spark, f"{tmp_path}/tables", f"{tmp_path}/b").collect() == want
     for name in [r.name for r in want]:
-        a, b = (spark.read.csv(f"{tmp_path}/{side}/{name}", header=True, multiLine=True, escape='"') for side in "ab")
+        a, b = (spark.read.csv(snapshots.current_path(spark, f"{tmp_path}/{side}/{name}"), header=True, multiLine=True, escape='"') for side in "ab")
         b = b.select(*[F.regexp_replace(c, "\nJr", "").alias(c) for c in b.columns])
         assert_same_rows(b.collect(), a.collect())
-    weeks = [int(r.match_week) for r in spark.read.csv(f"{tmp_path}/a/match_summary", header=True).collect()]
+    weeks = [int(r.match_week) for r in spark.read.csv(snapshots.current_path(spark, f"{tmp_path}/a/match_summary"), header=True).collect()]
     assert weeks == sorted(weeks)
     with pytest.raises(SchemaMismatch, match="event_index"):
         load_csv_tables(spark, {"match_events": files["match_events"]}, f"{tmp_path}/other")
