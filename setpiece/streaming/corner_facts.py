@@ -6,16 +6,16 @@ then recomputed from all their raw rows so far and committed to a
 CornerFactsStore, which replaces those matches' corners in one step. Rows
 arriving late or out of order therefore update the corners they belong to.
 
-Raw events are stored partitioned by match_id. The ids of the matches a
-micro-batch touches (at most one per match in the batch, and the batch is
-capped by maxFilesPerTrigger) become a partition filter, so only those
-matches' raw events are read, not the whole history.
+Raw events are stored partitioned by a hash bucket of their match_id. The
+buckets of the matches a micro-batch touches become a partition filter, and a
+semi-join keeps those matches only, so neither the whole history is read nor
+do match ids pass through the driver.
 
 Only frames recorded at corner kicks change corner facts. Raw frames are
 stored partitioned by a hash bucket of their event id, and a small corner
 index (id and match of every corner delivery) is kept beside the raw events.
 A recompute reads only the frame buckets of its matches' corners (at most
-FRAME_BUCKETS numbers pass through the driver), and a frame batch finds the
+BUCKETS numbers pass through the driver), and a frame batch finds the
 matches it touches in the corner index, not in the raw events. Frames are
 matched to events by event id, as the batch analysis does, so nothing
 relies on a frame's own match_id.
@@ -32,8 +32,8 @@ from setpiece.sources import generations
 from setpiece.sources.tables import EVENT_SCHEMA, FRAME_SCHEMA
 from setpiece.streaming.feeds import _run
 
-# Hash buckets of raw frames by event id.
-FRAME_BUCKETS = 64
+# Hash buckets of raw events by match id, and of raw frames by event id.
+BUCKETS = 64
 
 STREAM_FACT_COLUMNS = [
     "corner_id", "possession_id", "contact_outcome", "contact_type", "last_shot_class", "box_balance",
@@ -54,19 +54,23 @@ class CornerFactsStream:
         return generations.read_batches(self.spark, path, schema)
 
     @staticmethod
-    def _bucket(event_id: Column) -> Column:
-        return F.pmod(F.xxhash64(event_id), F.lit(FRAME_BUCKETS))
+    def _bucket(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+
+    def _buckets(self, rows: DataFrame, key: str) -> list[int]:
+        return [r.b for r in rows.select(self._bucket(F.col(key)).alias("b")).distinct().collect()]
 
     def _recompute(self, touched_matches: DataFrame) -> None:
         events = self._all(self.raw_events, EVENT_SCHEMA)
         if events is None:
             return
-        ids = [r.match_id for r in touched_matches.where(F.col("match_id").isNotNull()).distinct().collect()]
-        if not ids:
+        touched = touched_matches.where(F.col("match_id").isNotNull()).distinct()
+        parts = self._buckets(touched, "match_id")
+        if not parts:
             return
-        events = events.where(F.col("match_id").isin(ids))
+        events = events.where(F.col("bucket").isin(parts)).drop("bucket").join(touched, "match_id", "left_semi")
         corner_ids = events.where(F.col("pass_type_name") == "Corner").select("id")
-        buckets = [r.b for r in corner_ids.select(self._bucket(F.col("id")).alias("b")).distinct().collect()]
+        buckets = self._buckets(corner_ids, "id")
         frames = self._all(self.raw_frames, FRAME_SCHEMA)
         if frames is None or not buckets:
             frames = self.spark.createDataFrame([], FRAME_SCHEMA)
@@ -76,7 +80,8 @@ class CornerFactsStream:
         self.store.apply_batch(events, frames)
 
     def on_events(self, batch: DataFrame, batch_id: int) -> None:
-        generations.write_batch_once(batch, self.raw_events, f"e{batch_id:012d}", partition_by=["match_id"])
+        bucketed = batch.withColumn("bucket", self._bucket(F.col("match_id")))
+        generations.write_batch_once(bucketed, self.raw_events, f"e{batch_id:012d}", partition_by=["bucket"])
         corners = batch.where(F.col("pass_type_name") == "Corner").select("id", "match_id")
         generations.write_batch_once(corners, self.corner_index, f"e{batch_id:012d}")
         self._recompute(batch.select("match_id").distinct())
