@@ -9,6 +9,9 @@ Neighbouring windows with the same anchor travel together as one run.
 3. Where different runs share an anchor, their windows are compared through a
    logarithmic family of suffix arrays: each new batch of runs is sorted,
    merge-scanned against the levels so far, and merged with levels of its size.
+4. Runs of an anchor with more of them than a task should hold are dealt to
+   many tasks. Each compares its share this way, and the windows new to it are
+   then compared by hash with those of the other tasks.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from setpiece.llm.tables import column, documents, membership, passes, saved
+from setpiece.llm.tables import column, documents, membership, passes, saved, small
 from setpiece.llm.texts import bytes_of, mix, pieces
 
 SPAN = 100
@@ -31,13 +34,18 @@ _BYTES = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 _FILTER_BITS = 1 << 27
 
 
-def _anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all GRAM-byte strings; anchor, first window and windows of every run with one anchor."""
+def _grams(raw: np.ndarray) -> np.ndarray:
+    """Hashes of all GRAM-byte strings."""
     hashes, reach, factor = _BYTES[raw], 1, np.array([0x9E3779B97F4A7C15], np.uint64)
     while reach < GRAM:
         hashes = hashes[:-reach] * factor + hashes[reach:] if len(hashes) > reach else hashes[:0]
         reach, factor = reach * 2, factor * factor
-    hashes = mix(hashes)
+    return mix(hashes)
+
+
+def _anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all GRAM-byte strings; anchor, first window and windows of every run with one anchor."""
+    hashes = _grams(raw)
     least = (hashes & ~_PLACE) | (np.arange(len(hashes), dtype=np.uint64) & _PLACE)
     width, reach = SPAN - GRAM + 1, 1
     while reach * 2 <= width:
@@ -138,8 +146,11 @@ class SuffixLevels:
         return seen
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows among different runs, which come in text order."""
+def _compare(batches: Iterator[pa.RecordBatch], dealt: bool = False) -> Iterator[pa.RecordBatch]:
+    """Repeated windows among different runs, which come in text order.
+
+    Of runs dealt to many tasks also the new windows, which alone have a hash in `window`.
+    """
     index = SuffixLevels()
     for batch in batches:
         if not batch.num_rows:
@@ -151,12 +162,33 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(raw, SPAN)[offsets[owner] + within])
         # Numpy ignores zero bytes at the end of a fixed string, so each ends with a one.
         marked = np.concatenate([windows, np.ones((len(windows), 1), np.uint8)], 1).view(f"S{SPAN + 1}").ravel()
-        hit = np.flatnonzero(index.add(marked))
+        again = index.add(marked)
+        hit = np.flatnonzero(again | dealt)
         row = pa.array(owner[hit])
         start = batch.column("start").to_numpy()[owner[hit]] + within[hit]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("identity").take(row), pa.array(start.astype(np.int32)), pa.array(np.ones(len(hit), np.int32))],
-            ["identity", "start", "windows"])
+        columns = {"identity": batch.column("identity").take(row), "start": pa.array(start.astype(np.int32)),
+                   "windows": pa.array(np.ones(len(hit), np.int32))}
+        if dealt:
+            first = offsets[owner] + within
+            content = _contents(_grams(raw), first, first, np.ones_like(first))
+            columns |= {"doc": batch.column("doc").take(row), "anchor": batch.column("anchor").take(row),
+                        "window": pa.array(content.view(np.int64), mask=again)}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _compare_dealt(runs: DataFrame, tasks: int) -> DataFrame:
+    """Repeated windows among runs that are dealt to tasks whatever their anchor.
+
+    A task passes on each window once, so even one that all runs share meets
+    itself only as often as there are tasks.
+    """
+    found = saved(runs.repartition(tasks, "identity", "start").sortWithinPartitions("doc", "identity", "start")
+                  .mapInArrow(lambda batches: _compare(batches, True),
+                              "identity long, start int, windows int, doc long, anchor long, window long"))
+    place = F.struct("doc", "identity", "start")
+    across = (found.where("window is not null").withColumn("least", F.min(place).over(Window.partitionBy("anchor", "window")))
+              .where(place > F.col("least")))
+    return found.where("window is null").select("identity", "start", "windows").union(across.select("identity", "start", "windows"))
 
 
 def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -178,8 +210,11 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     unclear = saved(_runs(rows, marks, picked).join(chosen, ["content", "identity", "start"])
                     .dropDuplicates(["content"]).select("anchor", "doc", "identity", "start", "run"))
     tasks = 1 + unclear.count() // RUNS_PER_TASK
-    compared = (unclear.repartition(tasks, "anchor").sortWithinPartitions("doc", "identity", "start").select("identity", "start", "run")
-                .mapInArrow(_compare, "identity long, start int, windows int"))
+    crowded = small(unclear.groupBy("anchor").count().where(F.col("count") > RUNS_PER_TASK).select("anchor"))
+    compared = (unclear.join(crowded, "anchor", "left_anti").repartition(tasks, "anchor").sortWithinPartitions("doc", "identity", "start")
+                .select("identity", "start", "run").mapInArrow(_compare, "identity long, start int, windows int"))
+    if not crowded.isEmpty():
+        compared = compared.union(_compare_dealt(unclear.join(crowded, "anchor", "left_semi"), tasks))
     return later.union(compared)
 
 

@@ -151,6 +151,33 @@ def test_repeats_equal_a_scan_of_all_windows(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_no_task_holds_all_surroundings_of_a_common_line(spark, monkeypatch):
+    # Made-up texts around one line; some also share what surrounds it.
+    random = np.random.default_rng(5)
+    around = ["".join(random.choice(list("abcdefgh"), 60)) for _ in range(900)]
+    line = " a line that very many of the documents hold, with other words before and after it "
+    texts = [f"{around[i]}{line}{around[i // 3]}" for i in range(900)]
+    compare = repeats._compare
+
+    def bounded(batches, *dealt):
+        held = list(batches)
+        if sum(b.num_rows for b in held) > 400:
+            raise MemoryError("too many runs in one task")
+        return compare(iter(held), *dealt)
+
+    monkeypatch.setattr(repeats, "_compare", bounded)
+    monkeypatch.setattr(repeats, "RUNS_PER_TASK", 100)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(docs).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        windows = [text[k:k + 100] for k in range(len(text) - 99)]
+        covered = {k + n for k, w in enumerate(windows) if w in seen for n in range(100)}
+        seen.update(windows)
+        assert got[i] == "".join(c for k, c in enumerate(text) if k not in covered)
+    assert sum(map(len, got.values())) < sum(map(len, texts))
+
+
 def test_suffix_levels_merge_and_remember():
     index = repeats.SuffixLevels()
     batches = [np.array([f"{i:04d}" for i in range(a, a + 8)], "S4") for a in (0, 8, 16, 4, 40)]
