@@ -4,6 +4,8 @@ Texts are ordered by a 64-bit hash, so a text's place in the order needs no
 sort and a document's shard is found from the cut points alone. Equal texts
 form one atomic group. The smallest capacity that lets consecutive groups
 fill the shards is found by binary search, each capacity checked greedily.
+Of all cuts within that capacity, those with the least sum of squared shard
+sizes are taken, so one very large group leaves the other shards equal.
 """
 
 from __future__ import annotations
@@ -66,6 +68,47 @@ def _least_capacity(ends: np.ndarray, open_ended: np.ndarray, shards: int, split
     return low
 
 
+def _even_cuts(ends: np.ndarray, capacity: int, shards: int) -> np.ndarray:
+    """First range of each shard but the first, for shards within the capacity that are as equal as can be.
+
+    The best cut before a place never moves back as the place moves on, so
+    places are solved from coarse to fine, each between its neighbours' cuts.
+    """
+    at = np.concatenate([[0], ends])
+    early, late = [len(ends)], [0]
+    for _ in range(shards):
+        early.append(int(np.searchsorted(at, at[early[-1]] - capacity, side="left")))
+        late.append(int(np.searchsorted(at, at[late[-1]] + capacity, side="right")) - 1)
+    early.reverse()
+    cost, chosen = np.zeros(1), []
+    for shard in range(1, shards + 1):
+        base, places = early[shard - 1], np.arange(early[shard], late[shard] + 1)
+        low = np.maximum(np.searchsorted(at, at[places] - capacity, side="left"), base)
+        high = np.minimum(places, late[shard - 1])
+        best, total = np.zeros(len(places), np.int64), np.zeros(len(places))
+        step = 1 << len(places).bit_length()
+        while step:
+            now = np.arange(step - 1, len(places), 2 * step)
+            after = now + step
+            first = np.where(now >= step, np.maximum(low[now], best[now - step]), low[now])
+            last = np.where(after < len(places), np.minimum(high[now], best[np.minimum(after, len(places) - 1)]), high[now])
+            many = last - first + 1
+            begin = np.cumsum(many) - many
+            cut = np.arange(many.sum()) - np.repeat(begin - first, many)
+            sums = cost[cut - base] + ((at[np.repeat(places[now], many)] - at[cut]) / ends[-1]) ** 2
+            if len(now):
+                total[now] = np.minimum.reduceat(sums, begin)
+                hits = np.flatnonzero(sums == np.repeat(total[now], many))
+                best[now] = cut[hits[np.searchsorted(hits, begin + many) - 1]]
+            step //= 2
+        cost = total
+        chosen.append((early[shard], best))
+    cuts = [len(ends)]
+    for first, best in reversed(chosen[1:]):
+        cuts.append(int(best[cuts[-1] - first]))
+    return np.array(cuts[:0:-1], np.int64)
+
+
 def cut_points(sizes: DataFrame, shards: int = SHARDS) -> list[int]:
     """First place of each shard but the first, for rows of (place, size).
 
@@ -87,9 +130,7 @@ def cut_points(sizes: DataFrame, shards: int = SHARDS) -> list[int]:
             touched[np.searchsorted(ends, a, side="right"):np.searchsorted(ends, b, side="left") + 1] = True
         touched &= open_ended
         if best == least or not touched.any():
-            cuts = _fill(ends, open_ended, best, shards, False)[:-1]
-            after = np.searchsorted(ends, cuts, side="right")
-            return [int(low[k]) for k in after if k < len(low)]
+            return [int(low[k]) for k in _even_cuts(ends, best, shards) if k < len(low)]
         bits = min(64, bits + MORE_BITS)
         finer = _ranges(sizes, bits, [ranges[k][:2] for k in np.flatnonzero(touched)])
         ranges = sorted([r for r, t in zip(ranges, touched) if not t] + finer)

@@ -65,6 +65,14 @@ def test_shards_hold_equal_texts_together_at_the_least_capacity(docs, nothing):
     assert sharding.shard_documents(nothing).count() == 0
 
 
+def test_shards_beside_a_very_large_group_stay_equal(spark):
+    rows = [(i, f"{i:0100d}") for i in range(4000)] + [(i, "the same " * 20) for i in range(4000, 5200)]
+    done = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    sizes = sorted(r.size for r in done.groupBy("shard").agg(F.sum(sharding.text_bytes(F.col("text"))).alias("size")).collect())
+    assert len(sizes) == 16 and sizes[-1] == 1200 * 181
+    assert sizes[0] > 0.8 * sizes[-2]
+
+
 def test_mix_reaches_each_target_within_one_document(docs, nothing):
     rows = mixing._identified(docs)
     targets = {r.source: r for r in mixing.source_targets(rows).collect()}
