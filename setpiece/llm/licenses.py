@@ -24,31 +24,56 @@ BASE_PHRASES = {
 
 # label: the names it goes by, as lower-case words
 NAMES = {
-    "gpl": ["gnu gpl", "gnu general public"], "lgpl": ["gnu lgpl", "gnu lesser general public"],
-    "agpl": ["gnu agpl", "gnu affero general public"], "gfdl": ["gnu free documentation"],
+    "gpl": ["gpl", "gnu gpl", "gnu general public"], "lgpl": ["lgpl", "gnu lgpl", "gnu lesser general public"],
+    "agpl": ["agpl", "gnu agpl", "gnu affero general public"], "gfdl": ["gfdl", "gnu fdl", "gnu free documentation"],
     "apache": ["apache", "apache software"], "mit": ["mit", "expat"], "bsd": ["bsd", "new bsd", "simplified bsd"],
-    "isc": ["isc"], "mpl": ["mozilla public"], "epl": ["eclipse public"], "cddl": ["common development and distribution"],
-    "cpl": ["common public"], "eupl": ["european union public"], "osl": ["open software"], "afl": ["academic free"],
+    "isc": ["isc"], "mpl": ["mpl", "mozilla public"], "epl": ["epl", "eclipse public"],
+    "cddl": ["cddl", "common development and distribution"], "cpl": ["cpl", "common public"],
+    "eupl": ["eupl", "european union public"], "osl": ["osl", "open software"], "afl": ["afl", "academic free"],
     "artistic": ["artistic"], "boost": ["boost software"], "zlib": ["zlib"], "unlicense": ["unlicense"],
-    "wtfpl": ["do what the fuck you want to public"], "python": ["python software foundation"], "php": ["php"],
-    "ruby": ["ruby"], "postgresql": ["postgresql"], "openssl": ["openssl"], "ofl": ["sil open font"],
-    "odbl": ["open database"], "odc-by": ["open data commons attribution"], "pddl": ["public domain dedication and"],
-    "cc0": ["cc0", "creative commons zero"], "cc-by": ["creative commons attribution"],
-    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike"],
+    "wtfpl": ["wtfpl", "do what the fuck you want to public"], "python": ["python software foundation"], "php": ["php"],
+    "ruby": ["ruby"], "postgresql": ["postgresql"], "openssl": ["openssl"], "ofl": ["ofl", "sil open font"],
+    "odbl": ["odbl", "open database"], "odc-by": ["odc by", "open data commons attribution"],
+    "pddl": ["pddl", "public domain dedication and"], "cc0": ["cc0", "creative commons zero"],
+    "cc-by": ["creative commons attribution"], "cc-by-sa": ["cc by sa", "creative commons attribution sharealike"],
     "cc-by-nc": ["cc by nc", "creative commons attribution noncommercial"],
     "cc-by-nd": ["cc by nd", "creative commons attribution noderivatives"],
+    "cc-by-nc-sa": ["cc by nc sa", "creative commons attribution noncommercial sharealike"],
+    "cc-by-nc-nd": ["cc by nc nd", "creative commons attribution noncommercial noderivatives"],
 }
 
 # Each form of a mention, with the confidence that it states a license.
 FORMS = [
     ("{name} licen[cs]e", 0.8),
     ("{name} licen[cs]e (?:version|v) ?[0-9]+(?: [0-9]+)?", 0.95),
-    ("{name} v?[0-9]+(?: [0-9]+)?", 0.6),
     ("(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?", 0.95),
     ("copy of the {name}(?: licen[cs]e)?", 0.9),
-    ("spdx licen[cs]e identifier {name}", 1.0),
 ]
 
+# Names that mean nothing but a license, so that a version is enough: GPLv3, GPL 2, CC BY-SA 4.0.
+VERSIONED = ["gpl", "lgpl", "agpl", "gfdl", "gnu general public", "gnu lesser general public", "gnu affero general public",
+             "mozilla public", "eclipse public", "cddl", "eupl", "odbl", "cc0", "creative commons attribution",
+             "cc by sa", "cc by nc", "cc by nd", "cc by nc sa", "cc by nc nd"]
+VERSION = " ?(?:v|version)? ?[1-9](?: [0-9])?(?: only| or later)?"
+
+# SPDX ids as words. Those with a version are clear by themselves, the others only where an id is announced.
+_LATER = "(?: only| or later)?"
+IDS = {
+    "gpl": f"gpl [123] 0{_LATER}", "lgpl": f"lgpl [23] [01]{_LATER}", "agpl": f"agpl [13] 0{_LATER}",
+    "gfdl": f"gfdl 1 [123]{_LATER}", "apache": "apache (?:1 [01]|2 0)", "bsd": "bsd [1234] clause", "mpl": "mpl (?:1 [01]|2 0)",
+    "epl": "epl [12] 0", "cddl": "cddl 1 [01]", "cpl": "cpl 1 0", "eupl": "eupl 1 [012]", "osl": "osl [123] [01]",
+    "afl": "afl (?:1 [12]|2 [01]|3 0)", "artistic": "artistic [12] 0", "boost": "bsl 1 0", "ofl": "ofl 1 [01]", "odbl": "odbl 1 0",
+    "odc-by": "odc by 1 0", "pddl": "pddl 1 0", "cc0": "cc0 1 0", "cc-by": "cc by [1234] [05]", "cc-by-sa": "cc by sa [1234] [05]",
+    "cc-by-nc": "cc by nc [1234] [05]", "cc-by-nd": "cc by nd [1234] [05]", "cc-by-nc-sa": "cc by nc sa [1234] [05]",
+    "cc-by-nc-nd": "cc by nc nd [1234] [05]",
+}
+PLAIN_IDS = {
+    "mit": "mit(?: 0)?", "bsd": "0bsd", "isc": "isc", "zlib": "zlib", "unlicense": "unlicense", "wtfpl": "wtfpl",
+    "python": "(?:psf|python) 2 0", "php": "php 3 (?:0|01)", "ruby": "ruby", "postgresql": "postgresql", "openssl": "openssl",
+}
+# An id right after the announcement, or joined to the one there.
+ANNOUNCED = "{id}(?<= spdx licen[cs]e identifier (?:[0-9a-z ]{{1,30}} (?:or|and) )?{id})"
+
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -58,6 +83,10 @@ def rules() -> list[tuple[str, str, str, float, bool]]:
     base = [(phrase, phrase, label, 0.9, True) for phrase, label in BASE_PHRASES.items()]
     more = [(name, form.format(name=name), label, sure, False)
             for form, sure in FORMS for label, names in NAMES.items() for name in names]
+    label_of = {name: label for label, names in NAMES.items() for name in names}
+    more += [(name, name + VERSION, label_of[name], 0.6, False) for name in VERSIONED]
+    more += [(one.split()[0], one, label, 0.7, False) for label, one in IDS.items()]
+    more += [("spdx", ANNOUNCED.format(id=one), label, 1.0, False) for ids in (IDS, PLAIN_IDS) for label, one in ids.items()]
     return base + sorted(more, key=lambda rule: -rule[3])
 
 
@@ -97,7 +126,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         for rank, (keyword, pattern, label, sure, base) in enumerate(known)])
     first_words = sorted({rule[0].split()[0] for rule in known})
     body = F.coalesce(F.col(text), F.lit(""))
-    gate = body.rlike(rf"(?i)(?<![0-9a-z])(?:{'|'.join(first_words)})(?![0-9a-z])")
+    gate = body.rlike(rf"(?i)(?<![0-9a-z])(?:{'|'.join(first_words)})(?:v?[1-9])?(?![0-9a-z])")
     lower = F.translate(body, string.ascii_uppercase, string.ascii_lowercase)
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(lower, _GAP, " ")), F.lit(" "))
     gated = docs.select(column(docs, "doc_id", "long").alias("doc_id"),

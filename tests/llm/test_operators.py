@@ -213,6 +213,18 @@ def test_license_rules_keep_base_phrases_and_outer_mentions(spark):
     assert {"cc-by", "cc-by-sa"} == {label for _, label, _ in found[2]}
 
 
+def test_license_short_names_and_ids(spark):
+    texts = {
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl", "licensed under the GPL v3": "gpl", "This is GPLv3+ code": "gpl",
+        "LGPL-2.1": "lgpl", "AGPL-3.0": "agpl", "MPL-2.0": "mpl", "EPL-2.0": "epl", "BSD-3-Clause": "bsd",
+        "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: (Apache-2.0 OR MIT)": "apache mit",
+        "Er kam mit 20 Jahren": "", "mit 3 Toren, or mit": "", "Ruby 3.2 and PHP 8": "", "EPL 2019": "",
+    }
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {list(texts)[r.doc_id]: " ".join(sorted({d.label for d in r.detections})) for r in rows}
+    assert found == texts
+
+
 def test_secret_field_adds_tokens_that_no_pattern_matches(spark):
     # Made-up credentials.
     random = np.random.default_rng(2)
