@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpiece.functions import geometry as G
@@ -97,9 +97,10 @@ def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.groupBy(F.lit(0).alias("_grid")).applyInPandas(_xt_solver(XT_TOLERANCE), XT_SCHEMA)
 
 
-# Target areas per team and Lloyd iterations of delivery_target_clusters.
+# Target areas per team of delivery_target_clusters. Averages added up in another order differ by less than SETTLED_M.
 CLUSTERS = 3
-CLUSTER_ITERATIONS = 20
+MAX_ROUNDS = 1000
+SETTLED_M = 1e-9
 CENTER_QUANTILES = (1 / 6, 1 / 2, 5 / 6)
 
 
@@ -114,6 +115,7 @@ def delivery_target_clusters(spark: SparkSession, tables_dir: str, focal: str |
     delivery points are computed once and checkpointed to the shared
     folder; the centre table is checkpointed every round, which keeps the
     plan short, and convergence is a distributed count of moved centres.
+    Rounds go on until no centre moves; MAX_ROUNDS without that are an error.
     """
     shared_dir(spark)
     pts = (
@@ -131,7 +133,7 @@ def delivery_target_clusters(spark: SparkSession, tables_dir: str, focal: str |
         .select("team", F.col("cluster").cast("int").alias("cluster"), "cx", "cy")
         .checkpoint(eager=True)
     )
-    for _ in range(CLUSTER_ITERATIONS):
+    for _ in range(MAX_ROUNDS):
         assigned = _assign(pts, centres)
         new = (
             assigned.groupBy("team", "cluster")
@@ -141,12 +143,14 @@ def delivery_target_clusters(spark: SparkSession, tables_dir: str, focal: str |
         old = centres.select("team", "cluster", F.col("cx").alias("_ocx"), F.col("cy").alias("_ocy"))
         moved = (
             new.join(old, ["team", "cluster"], "left")
-            .where(~(F.col("cx").eqNullSafe(F.col("_ocx")) & F.col("cy").eqNullSafe(F.col("_ocy"))))
+            .where(~(_same("cx", "_ocx") & _same("cy", "_ocy")))
             .count()
         )
         centres = new
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"the target areas have not settled after {MAX_ROUNDS} rounds")
     final = _assign(pts, centres)
     out = final.groupBy("team", "cluster").agg(
         F.count(F.lit(1)).alias("corners"), F.avg("end_x").alias("center_x"), F.avg("end_y").alias("center_y")
@@ -154,6 +158,10 @@ def delivery_target_clusters(spark: SparkSession, tables_dir: str, focal: str |
     return out.select("team", F.col("cluster").cast("int").alias("cluster"), "center_x", "center_y", "corners")
 
 
+def _same(new: str, old: str) -> Column:
+    return F.col(new).eqNullSafe(F.col(old)) | (F.abs(F.col(new) - F.col(old)) <= SETTLED_M)
+
+
 def _assign(pts: DataFrame, centres: DataFrame) -> DataFrame:
     """Each point with the cluster id of its team's nearest centre (ties: lowest id)."""
     per_team = centres.groupBy("team").agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("cs"))

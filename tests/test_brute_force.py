@@ -1,5 +1,7 @@
 """Iterative outputs checked against independent brute-force computations."""
 
+from types import SimpleNamespace
+
 import numpy as np
 
 from setpiece.plans import grids, passing
@@ -91,6 +93,20 @@ def test_clusters_are_a_fixed_point(spark, data_root):
     assert counts == {(r.team, r.cluster): r.corners for r in out}
 
 
+def test_clusters_settle_however_many_rounds_it_takes(spark, monkeypatch):
+    # Made-up deliveries whose centres still move after 20 rounds.
+    random = np.random.default_rng(23)
+    x, y = np.round(random.uniform(96, 120, 400), 1), np.round(random.uniform(10, 70, 400), 1)
+    rows = spark.createDataFrame([("a", str(i), float(x[i]), float(y[i])) for i in range(400)],
+                                 "taker_team string, corner_id string, end_x double, end_y double")
+    monkeypatch.setattr(grids, "analysis_for", lambda *_, **__: SimpleNamespace(corner_rows=rows))
+    out = sorted(grids.delivery_target_clusters(spark, "").collect(), key=lambda r: r.cluster)
+    nearest = np.argmin([(x - r.center_x) ** 2 + (y - r.center_y) ** 2 for r in out], axis=0)
+    for k, r in enumerate(out):
+        assert r.corners == (nearest == k).sum()
+        assert abs(r.center_x - x[nearest == k].mean()) < 1e-6 and abs(r.center_y - y[nearest == k].mean()) < 1e-6
+
+
 def test_delivery_spread_is_rms_distance_from_target(spark, data_root):
     from setpiece.plans import corner_reports, corners
 
