@@ -21,6 +21,8 @@ from setpiece.llm.tables import column, documents, replaced, saved, small
 SHARDS = 16
 FIRST_BITS = 14
 MORE_BITS = 8
+LIGHT = 64
+"""A range of more than the bytes of a shard, divided by this, is refined before any cut is sought."""
 ROWS_PER_BLOCK = 100_000
 
 
@@ -29,18 +31,22 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def _ranges(sizes: DataFrame, bits: int, within: list[tuple[int, int]] | None) -> list[tuple]:
-    """(first key, last key, bytes) of each non-empty hash range of 64 - bits free bits."""
+def _ranges(sizes: DataFrame, bits: int, within: list[tuple[int, int]] | None = None) -> np.ndarray:
+    """First key, last key and bytes (rows of the result) of each non-empty range of keys equal in `bits` bits.
+
+    With `within`, only keys between one of these pairs count; the pairs are
+    joined as a small table on the coarse range that they lie in.
+    """
     if within is not None:
-        wanted = [F.col("place").between(a, b) for a, b in within]
-        while len(wanted) > 1:  # a balanced tree, so that the expression stays shallow
-            wanted = [reduce(Column.__or__, wanted[i:i + 2]) for i in range(0, len(wanted), 2)]
-        sizes = sizes.where(wanted[0])
+        spark = sizes.sparkSession
+        wanted = spark.createDataFrame([(a >> (64 - FIRST_BITS), a, b) for a, b in within], "coarse long, first long, last long")
+        sizes = sizes.join(F.broadcast(wanted), (F.shiftright("place", 64 - FIRST_BITS) == F.col("coarse"))
+                           & F.col("place").between(F.col("first"), F.col("last")), "left_semi")
     rows = (
         sizes.groupBy(F.shiftright("place", 64 - bits).alias("range"))
         .agg(F.min("place").alias("low"), F.max("place").alias("high"), F.sum("size").alias("size"))
-    )
-    return [(r.low, r.high, r.size) for r in rows.toLocalIterator()]
+    ).toArrow()
+    return np.stack([rows.column(c).to_numpy() for c in ("low", "high", "size")]).astype(np.int64)
 
 
 def _fill(ends: np.ndarray, open_ended: np.ndarray, capacity: int, shards: int, split: bool) -> np.ndarray:
@@ -112,28 +118,32 @@ def _even_cuts(ends: np.ndarray, capacity: int, shards: int) -> np.ndarray:
 def cut_points(sizes: DataFrame, shards: int = SHARDS) -> list[int]:
     """First place of each shard but the first, for rows of (place, size).
 
-    Group sizes are first summed over ranges of places. Ranges that a cut may
-    fall into are then summed again over finer ranges, until the capacity
-    found with all known group ends equals the one found if ranges could be
-    cut anywhere. What is held here depends on the shard count, not the rows.
+    Group sizes are first summed over ranges of places. Ranges of much size
+    are summed again over finer ones until each is light or a single group,
+    so that a very large group stands alone. Then only the ranges that a cut
+    may fall into are refined, until the capacity found with all known group
+    ends equals the one found if ranges could be cut anywhere. What is held
+    here depends on the shard count, not the rows.
     """
     bits = FIRST_BITS
-    ranges = sorted(_ranges(sizes, bits, None))
-    while ranges:
-        low, high, size = (np.array(x) for x in zip(*ranges))
+    ranges = _ranges(sizes, bits)
+    while ranges.size:
+        ranges = ranges[:, np.argsort(ranges[0])]
+        low, high, size = ranges
         ends, open_ended = np.cumsum(size), low < high
-        best = _least_capacity(ends, open_ended, shards, False)
-        least = _least_capacity(ends, open_ended, shards, True)
-        early, late = _fill(ends, open_ended, least, shards, False), _fill(ends, open_ended, best, shards, True)
-        touched = np.zeros(len(ends), bool)
-        for a, b in zip(early, late):
-            touched[np.searchsorted(ends, a, side="right"):np.searchsorted(ends, b, side="left") + 1] = True
-        touched &= open_ended
-        if best == least or not touched.any():
-            return [int(low[k]) for k in _even_cuts(ends, best, shards) if k < len(low)]
+        touched = open_ended & (size > ends[-1] // (shards * LIGHT))
+        if not touched.any():
+            best = _least_capacity(ends, open_ended, shards, False)
+            least = _least_capacity(ends, open_ended, shards, True)
+            early, late = _fill(ends, open_ended, least, shards, False), _fill(ends, open_ended, best, shards, True)
+            for a, b in zip(early, late):
+                touched[np.searchsorted(ends, a, side="right"):np.searchsorted(ends, b, side="left") + 1] = True
+            touched &= open_ended
+            if best == least or not touched.any():
+                return [int(low[k]) for k in _even_cuts(ends, best, shards) if k < len(low)]
         bits = min(64, bits + MORE_BITS)
-        finer = _ranges(sizes, bits, [ranges[k][:2] for k in np.flatnonzero(touched)])
-        ranges = sorted([r for r, t in zip(ranges, touched) if not t] + finer)
+        finer = _ranges(sizes, bits, [(int(a), int(b)) for a, b in zip(low[touched], high[touched])])
+        ranges = np.concatenate([ranges[:, ~touched], finer], axis=1)
     return []
 
 

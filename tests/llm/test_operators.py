@@ -73,6 +73,22 @@ def test_shards_beside_a_very_large_group_stay_equal(spark):
     assert sizes[0] > 0.8 * sizes[-2]
 
 
+def test_shards_are_cut_quickly_where_a_third_of_all_rows_are_equal(spark, monkeypatch):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.lit("the same " * 9)).otherwise(
+        F.concat(F.lit("another text "), F.col("id").cast("string"), F.lit(" and more words" * 3))).alias("text"))
+    held, ranges = [], sharding._ranges
+
+    def counted(sizes, bits, within=None):
+        held.append(ranges(sizes, bits, within))
+        return held[-1]
+
+    monkeypatch.setattr(sharding, "_ranges", counted)
+    done = sharding.shard_documents(rows)
+    sizes = sorted(r.size for r in done.groupBy("shard").agg(F.sum(sharding.text_bytes(F.col("text"))).alias("size")).collect())
+    assert len(sizes) == 16 and sizes[-1] == 10_000 * 82 and sizes[1] > 0.98 * sizes[-2]  # one may lie beyond the large group
+    assert len(held) <= 6 and all(part.shape[1] <= 4096 for part in held[1:])
+
+
 def test_mix_reaches_each_target_within_one_document(docs, nothing):
     rows = mixing._identified(docs)
     targets = {r.source: r for r in mixing.source_targets(rows).collect()}
