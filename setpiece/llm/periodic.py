@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setpiece.llm.tables import column
-from setpiece.llm.texts import VISIBLE, bytes_of, mix, ngrams, pieces, words
+from setpiece.llm.texts import VISIBLE, bytes_of, joined, mix, ngrams, pieces, words
 
 LEAST = 24
 TIMES = 3
@@ -85,18 +85,6 @@ def lag_runs(value: np.ndarray, segment: np.ndarray) -> np.ndarray:
         size *= 2
 
 
-def _joined(raw: np.ndarray, start: np.ndarray, end: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
-    """The given words of each text joined by one space."""
-    later = np.zeros(len(start), np.int64)
-    later[1:] = text[1:] == text[:-1]
-    size = end - start + later
-    begin = np.cumsum(size) - size
-    out = raw[np.arange(size.sum()) + np.repeat(start - later - begin, size)]
-    out[begin[later > 0]] = 0x20
-    total = np.concatenate([[0], np.cumsum(np.bincount(text, weights=size, minlength=texts).astype(np.int64))])
-    return pa.Array.from_buffers(pa.string(), texts, [None, pa.py_buffer(total.astype(np.int32)), pa.py_buffer(out)])
-
-
 def find_runs(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, runs (start, length, period; by start, then period) and collapsed of every text.
 
@@ -126,7 +114,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
                 ["start", "length", "period"])
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array(found.counts.astype(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), spans),
-                 _joined(raw, found.start[kept], found.end[kept], text[kept], piece.num_rows)],
+                 joined(raw, found.start[kept], found.end[kept], text[kept], piece.num_rows)],
                 ["doc_id", "n_words", "runs", "collapsed"])
 
     return docs.select(column(docs, "doc_id", "long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(

@@ -129,3 +129,15 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         reach *= 2
     rest = width - reach
     return np.minimum(out[:len(out) - rest], out[rest:]) if rest else out
+
+
+def joined(raw: np.ndarray, start: np.ndarray, end: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
+    """The words between the given bytes, joined by one space within each text; texts ascend."""
+    later = np.zeros(len(start), np.int64)
+    later[1:] = text[1:] == text[:-1]
+    size = end - start + later
+    begin = np.cumsum(size) - size
+    out = raw[np.arange(size.sum()) + np.repeat(start - later - begin, size)]
+    out[begin[later > 0]] = 0x20
+    total = np.concatenate([[0], np.cumsum(np.bincount(text, weights=size, minlength=texts).astype(np.int64))])
+    return pa.Array.from_buffers(pa.string(), texts, [None, pa.py_buffer(total.astype(np.int32)), pa.py_buffer(out)])
