@@ -28,6 +28,7 @@ ABSORBED = 80
 TOP = 2000
 SCALE = 2_000_000
 ROWS_PER_TASK = 200_000
+PIECE_BYTES = 1 << 20
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -47,7 +48,7 @@ def phrase_counts(docs: DataFrame, size: int, shorter: np.ndarray | None = None)
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, most=PIECE_BYTES):
             raw, offsets = bytes_of(piece.column("text"))
             found = words(raw, offsets, _WORD)
             part = np.cumsum(_BREAK[raw], dtype=np.int32)[found.start]
