@@ -23,9 +23,9 @@ from setpiece.llm.texts import bytes_of, mix, pieces, powers, sliding_min
 WINDOW = 16
 NEIGHBOURS = 24
 """Successive windows of which the rarest is chosen."""
-FILTER_BITS = 2048
-FILTER_FEATURES = 160
-FEATURE_BITS = 5
+FILTER_BITS = 1024
+FILTER_FEATURES = 128
+FEATURE_BITS = 3
 LEVELS = 1024
 """Steps of entropy that are told apart."""
 

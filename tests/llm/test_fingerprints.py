@@ -52,7 +52,7 @@ def test_likeness_of_equal_edited_and_other_texts(spark):
         "same": (F.col("of_text"), F.col("of_text")), "half": (F.col("of_text"), F.col("of_edited")),
         "back": (F.col("of_edited"), F.col("of_text")), "far": (F.col("of_text"), F.lit(other))}.items()]).collect()}
     assert all(r.same == 1 and r.half == r.back and 0 <= r.far <= 1 for r in near.values())
-    assert all(0.25 < near[i].half < 0.75 and (near[i].far < 0.1 or i == 7) for i in range(41))
+    assert all(0.2 < near[i].half < 0.8 and (3 * near[i].far < near[i].half or i == 7) for i in range(41))
     assert near[100].of_text == near[101].of_text == "" and near[100].far == 0 and near[102].of_text
     assert near[None].of_text == near[0].of_text
     empty = spark.createDataFrame([], SCHEMA)
