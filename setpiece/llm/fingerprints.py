@@ -99,6 +99,12 @@ def _chosen(raw: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> np.ndarr
     return np.sort(picked[np.diff(picked, prepend=-1) != 0])
 
 
+def digests(texts: pa.Array, ranks: np.ndarray) -> list[str]:
+    """Fingerprints of an Arrow array of texts; see `fingerprint`."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    return [d for piece in pieces([batch], most=PIECE_BYTES) for d in _digests(piece.column("text"), ranks)]
+
+
 def _digests(texts: pa.Array, ranks: np.ndarray) -> list[str]:
     raw, offsets = bytes_of(texts)
     at = _chosen(raw, offsets, ranks)
@@ -136,8 +142,7 @@ def fingerprint(text: Column, ranks: np.ndarray) -> Column:
 
     @F.arrow_udf("string")
     def of(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.array([d for piece in pieces([batch], most=PIECE_BYTES) for d in _digests(piece.column("text"), ranks)], pa.string())
+        return pa.array(digests(texts, ranks), pa.string())
 
     return of(text.cast("string"))
 
@@ -146,8 +151,8 @@ def _overlap(one: np.ndarray, two: np.ndarray) -> float:
     """Likeness of two chains of filters, given as 0 or 1 for each bit.
 
     Each filter of the lighter chain is held against all of the other one. Of
-    the bits that two filters share, as many as chance gives are taken off,
-    and the rest is divided by the most that could be left. The mean over
+    its bits that the other filter has too, as many as chance gives are taken
+    off, and the rest is divided by what were left if the other had them all. The mean over
     filters, by their bits, is scaled by how light the chain is.
     """
     mine, others = one.sum(1), two.sum(1)
@@ -155,27 +160,29 @@ def _overlap(one: np.ndarray, two: np.ndarray) -> float:
     for start in range(0, len(two), 1024):
         size = others[start:start + 1024]
         chance = mine[:, None] * size / FILTER_BITS
-        most = np.minimum(mine[:, None], size) - chance
+        most = mine[:, None] - chance
         shared = one @ two[start:start + 1024].T - chance
         best = np.maximum(best, (shared / np.maximum(most, 1e-9)).max(1))
     return float(np.clip((best * mine).sum() / max(mine.sum(), others.sum()), 0, 1))
 
 
+def _filters(digest: str) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(base64.b64decode(digest), np.uint8)).reshape(-1, FILTER_BITS).astype(np.float32)
+
+
+def alike(one: str, two: str) -> float:
+    """Likeness of two fingerprints; see `likeness`."""
+    if one == two or not one or not two:
+        return float(one == two)
+    return _overlap(*sorted((_filters(one), _filters(two)), key=lambda f: (f.sum(), f.tobytes())))
+
+
 def likeness(one: Column, two: Column) -> Column:
     """From 0 (no more in common than chance) to 1 (equal) for two fingerprints, in either order.
 
     Two empty fingerprints are equal; an empty one is unlike any other.
     """
 
-    def filters(digest: str) -> np.ndarray:
-        return np.unpackbits(np.frombuffer(base64.b64decode(digest), np.uint8)).reshape(-1, FILTER_BITS).astype(np.float32)
-
-    def alike(a: str, b: str) -> float:
-        if a == b or not a or not b:
-            return float(a == b)
-        a, b = sorted((filters(a), filters(b)), key=lambda f: (f.sum(), f.tobytes()))
-        return _overlap(a, b)
-
     @F.arrow_udf("double")
     def of(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([alike(*pair) for pair in zip(pc.fill_null(a, "").to_pylist(), pc.fill_null(b, "").to_pylist())], pa.float64())

@@ -28,7 +28,7 @@ ABSORBED = 80
 TOP = 2000
 SCALE = 2_000_000
 ROWS_PER_TASK = 200_000
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
