@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setpiece.llm.tables import column, documents, membership, passes, saved, small
-from setpiece.llm.texts import LOWER, bytes_of, joined, ngrams, pieces, whole, words
+from setpiece.llm.texts import LOWER, Words, bytes_of, joined, ngrams, pieces, whole, words
 
 LONGEST = 4
 LEAST = 30
@@ -40,38 +40,67 @@ def _codes(hashes: np.ndarray, salt: np.ndarray, size: int) -> np.ndarray:
     return ngrams(hashes, size) ^ salt[:max(0, len(hashes) - size + 1)]
 
 
-def phrase_counts(docs: DataFrame, size: int, shorter: np.ndarray | None = None) -> DataFrame:
-    """lang, phrase (words joined by a space), code and a (occurrences) of the phrases of `size` words.
+def _found(piece: pa.RecordBatch) -> tuple[np.ndarray, Words, np.ndarray, np.ndarray]:
+    """Raw bytes, words, and each word's part (between breaks) and language salt."""
+    raw, offsets = bytes_of(piece.column("text"))
+    found = words(raw, offsets, _WORD)
+    part = np.cumsum(_BREAK[raw], dtype=np.int32)[found.start]
+    return raw, found, part, piece.column("salt").to_numpy().view(np.uint64)[found.text]
 
-    `shorter` marks the codes of phrases one word shorter; phrases that begin
-    or end with an unmarked one are left out.
+
+def _places(found: Words, part: np.ndarray, size: int) -> np.ndarray:
+    """Whether `size` words from each word on lie in one part of one text."""
+    inside = whole(found.first, size)
+    return inside & (part[:len(inside)] == part[size - 1:])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    lang = F.coalesce(column(docs, "lang", "string"), F.lit("und"))
+    return docs.select(lang.alias("lang"), F.xxhash64(lang).alias("salt"), F.col("text").cast("string").alias("text"))
+
+
+def frequent_codes(docs: DataFrame, size: int, shorter: np.ndarray, least: int) -> np.ndarray:
+    """Marks of the codes of all phrases of `size` words that may occur `least` times.
+
+    Phrases that begin or end with a phrase one word shorter whose code is
+    not in `shorter` cannot, and are not counted.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, most=PIECE_BYTES):
-            raw, offsets = bytes_of(piece.column("text"))
-            found = words(raw, offsets, _WORD)
-            part = np.cumsum(_BREAK[raw], dtype=np.int32)[found.start]
-            salt = piece.column("salt").to_numpy().view(np.uint64)[found.text]
-            code = _codes(found.hash, salt, size)
-            inside = whole(found.first, size)
-            inside &= part[:len(inside)] == part[size - 1:]
-            if shorter is not None:
-                known = passes(shorter, _codes(found.hash, salt, size - 1))
-                inside &= known[:len(inside)] & known[1:len(inside) + 1]
-            at = np.flatnonzero(inside)
-            code, first, count = np.unique(code[at], return_index=True, return_counts=True)
-            at = at[first]
-            word = (at[:, None] + np.arange(size)).ravel()
-            phrase = joined(LOWER[raw], found.start[word], found.end[word], np.repeat(np.arange(len(at)), size), len(at))
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("lang").take(pa.array(found.text[at])), phrase, pa.array(code.view(np.int64)), pa.array(count)],
-                ["lang", "phrase", "code", "a"])
+            _, found, part, salt = _found(piece)
+            known = passes(shorter, _codes(found.hash, salt, size - 1))
+            inside = _places(found, part, size)
+            inside &= known[:len(inside)] & known[1:len(inside) + 1]
+            code, count = np.unique(_codes(found.hash, salt, size)[inside], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(count)], ["code", "a"])
+
+    counted = _texts(docs).mapInArrow(rows, "code long, a long").groupBy("code").agg(F.sum("a").alias("a"))
+    return membership(counted.where(F.col("a") >= least), "code")
 
-    lang = F.coalesce(column(docs, "lang", "string"), F.lit("und"))
-    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("salt"), F.col("text").cast("string").alias("text"))
-    return (texts.mapInArrow(rows, "lang string, phrase string, code long, a long")
-            .groupBy("lang", "phrase").agg(F.first("code").alias("code"), F.sum("a").alias("a")))
+
+def phrase_counts(docs: DataFrame, marks: dict[int, np.ndarray | None]) -> DataFrame:
+    """lang, phrase (words joined by a space), size, code and a (occurrences) of phrases by their number of words.
+
+    For each size only phrases whose code is marked are counted; None marks all.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, most=PIECE_BYTES):
+            raw, found, part, salt = _found(piece)
+            for size, marked in marks.items():
+                code, inside = _codes(found.hash, salt, size), _places(found, part, size)
+                at = np.flatnonzero(inside if marked is None else inside & passes(marked, code))
+                code, first, count = np.unique(code[at], return_index=True, return_counts=True)
+                at = at[first]
+                word = (at[:, None] + np.arange(size)).ravel()
+                phrase = joined(LOWER[raw], found.start[word], found.end[word], np.repeat(np.arange(len(at)), size), len(at))
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("lang").take(pa.array(found.text[at])), phrase, pa.array(np.full(len(at), size, np.int32)),
+                     pa.array(code.view(np.int64)), pa.array(count)], ["lang", "phrase", "size", "code", "a"])
+
+    return (_texts(docs).mapInArrow(rows, "lang string, phrase string, size int, code long, a long")
+            .groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.first("code").alias("code"), F.sum("a").alias("a")))
 
 
 def _stream(counts: DataFrame, ordered: Column, rows_per_task: int) -> DataFrame:
@@ -101,16 +130,18 @@ def _stream(counts: DataFrame, ordered: Column, rows_per_task: int) -> DataFrame
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, size, a) of phrases of 1 to LONGEST words that occur `least` times, and (lang, n) with all words."""
-    single = saved(phrase_counts(docs, 1))
-    totals = single.groupBy("lang").agg(F.sum("a").alias("n"))
-    sizes = [single.where(F.col("a") >= least)]
+    """(lang, phrase, size, a) of phrases of 1 to LONGEST words that occur `least` times, and (lang, n) with all words.
+
+    Longer phrases are first counted by a short code; only those whose code
+    is frequent enough are then counted by their words.
+    """
+    single = saved(phrase_counts(docs, {1: None}))
+    marks = {1: membership(single.where(F.col("a") >= least), "code")}
     for size in range(2, LONGEST + 1):
-        sizes.append(saved(phrase_counts(docs, size, membership(sizes[-1], "code")).where(F.col("a") >= least)))
-    counts = [c.select("lang", "phrase", F.lit(size).alias("size"), "a") for size, c in enumerate(sizes, 1)]
-    for more in counts[1:]:
-        counts[0] = counts[0].union(more)
-    return counts[0], totals
+        marks[size] = frequent_codes(docs, size, marks[size - 1], least)
+    longer = phrase_counts(docs, {size: marks[size] for size in range(2, LONGEST + 1)})
+    counts = single.union(longer).where(F.col("a") >= least).select("lang", "phrase", "size", "a")
+    return saved(counts), single.groupBy("lang").agg(F.sum("a").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
