@@ -61,19 +61,14 @@ def _xt_solver(tol: float):
     return solve
 
 
-def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected threat of every 10-metre pitch cell from ball movement and shot conversion.
-
-    Spark counts actions per cell and, for moves, the cell they end in, with
-    partial aggregation over one scan; the value iteration then runs once on those bounded
-    counts (96 cells) in a single grouped task.
-    """
+def pitch_actions(events: DataFrame, *extra: str) -> DataFrame:
+    """Shots, passes and carries with a location: their cell and, for moves that keep the ball, the cell they end in."""
     ev = distinct_events(
-        read_events(spark, tables_dir)
+        events
         .where(F.col("location_x").isNotNull() & F.col("location_y").isNotNull()
                & F.col("type_name").isin("Shot", "Pass", "Carry"))
         .select("id", "type_name", "location_x", "location_y", "pass_end_location_x", "pass_end_location_y",
-                "pass_outcome_name", "carry_end_location_x", "carry_end_location_y", "shot_outcome_name")
+                "pass_outcome_name", "carry_end_location_x", "carry_end_location_y", "shot_outcome_name", *extra)
     )
     end_x = F.when(F.col("type_name") == "Pass", F.col("pass_end_location_x")).otherwise(F.col("carry_end_location_x"))
     end_y = F.when(F.col("type_name") == "Pass", F.col("pass_end_location_y")).otherwise(F.col("carry_end_location_y"))
@@ -81,14 +76,23 @@ def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
         ((F.col("type_name") == "Carry") | ((F.col("type_name") == "Pass") & F.col("pass_outcome_name").isNull()))
         & end_x.isNotNull() & end_y.isNotNull()
     )
-    cells = ev.select(
+    return ev.select(
         G.cell(F.col("location_x"), CELL_M, CELLS_X - 1).alias("cell_x"),
         G.cell(F.col("location_y"), CELL_M, CELLS_Y - 1).alias("cell_y"),
         F.when(is_move, G.cell(end_x, CELL_M, CELLS_X - 1)).alias("to_x"),
         F.when(is_move, G.cell(end_y, CELL_M, CELLS_Y - 1)).alias("to_y"),
-        F.col("type_name"), F.col("shot_outcome_name"), is_move.alias("is_move"),
+        F.col("type_name"), F.col("shot_outcome_name"), is_move.alias("is_move"), *extra,
     )
-    counts = cells.groupBy("cell_x", "cell_y", "to_x", "to_y").agg(
+
+
+def threat_grid(actions: DataFrame) -> DataFrame:
+    """Expected threat of each cell from rows of pitch_actions.
+
+    Spark counts actions per cell and, for moves, the cell they end in, with
+    partial aggregation over one scan; the value iteration then runs once on those bounded
+    counts (96 cells) in a single grouped task.
+    """
+    counts = actions.groupBy("cell_x", "cell_y", "to_x", "to_y").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count(F.when(F.col("type_name") == "Shot", 1)).alias("shots"),
         F.count(F.when((F.col("type_name") == "Shot") & (F.col("shot_outcome_name") == "Goal"), 1)).alias("goals"),
@@ -97,6 +101,31 @@ def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.groupBy(F.lit(0).alias("_grid")).applyInPandas(_xt_solver(XT_TOLERANCE), XT_SCHEMA)
 
 
+def expected_threat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected threat of every 10-metre pitch cell from ball movement and shot conversion."""
+    return threat_grid(pitch_actions(read_events(spark, tables_dir)))
+
+
+def player_threat_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each player's passes and carries raise and lower the expected threat of the ball's position.
+
+    Moves are first counted per player, start and end cell; the grid of 96
+    cells is then looked up at both ends.
+    """
+    events = read_events(spark, tables_dir)
+    xt = F.broadcast(threat_grid(pitch_actions(events)).select("cell_x", "cell_y", "xt"))
+    moves = pitch_actions(events, "player_id").where(F.col("is_move") & F.col("player_id").isNotNull()).groupBy(
+        "player_id", "cell_x", "cell_y", "to_x", "to_y").agg(F.count(F.lit(1)).alias("n"))
+    change = (
+        moves.join(xt.withColumnRenamed("xt", "start_xt"), ["cell_x", "cell_y"])
+        .join(xt.toDF("to_x", "to_y", "end_xt"), ["to_x", "to_y"])
+        .withColumn("change", (F.col("end_xt") - F.col("start_xt")) * F.col("n"))
+    )
+    return change.groupBy("player_id").agg(
+        F.sum("n").alias("moves"), F.sum(F.greatest("change", F.lit(0.0))).alias("threat_gained"),
+        F.sum(F.least("change", F.lit(0.0))).alias("threat_lost"))
+
+
 # Target areas per team of delivery_target_clusters. Averages added up in another order differ by less than SETTLED_M.
 CLUSTERS = 3
 MAX_ROUNDS = 1000
