@@ -2,7 +2,8 @@
 
 Three patterns find assigned passwords, access keys and long hex strings. The
 random field tags every token as the beginning, the inside or the outside of a
-secret, by the token's shape, its neighbours and what else the text holds. It
+secret, by the token's shape, its neighbours' shapes and words, and what else
+the text holds. It
 learns from the patterns' own spans in a bounded sample, and so also tags
 tokens that look and stand like secrets but match no pattern.
 """
@@ -17,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setpiece.llm.tables import column, documents
+from setpiece.llm.tables import column, documents, saved
 from setpiece.llm.texts import VISIBLE, bytes_of, pieces, words
 
 # kind: pattern, group that must have the given length
 PATTERNS = {
-    "assign": (re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 1, 6),
+    "assign": (re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 1, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
 }
@@ -36,6 +37,8 @@ STATES = 3  # outside, begin, inside
 _LENGTHS = (1, 4, 8, 12, 16, 20, 24, 32, 48)
 _SHAPES = 8
 FEATURES = 1 + len(_LENGTHS) + 3 * _SHAPES + 2
+NEAR_WORDS = 4096
+"""Words before and after a token are told apart by a hash of so many values; 0 is none."""
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -48,13 +51,13 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
-def token_features(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(byte start, byte end, first token of each text, features) of all tokens.
+def token_features(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(byte start, byte end, first token of each text, features, numbers of the words before and after) of all tokens.
 
     Features: a constant, length steps, the shape of the token and of both
     neighbours, and whether the text names a secret or assigns values at all.
     """
-    found = words(raw, offsets, VISIBLE, lower=False)
+    found = words(raw, offsets, VISIBLE)
     start, end, first = found.start, found.end, found.first
 
     def count(kind: np.ndarray) -> np.ndarray:
@@ -70,15 +73,19 @@ def token_features(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
                       digits + upper + lower == size, sets > 0, (sets > 0) & (size > 12), digits >= 6], 1).astype(np.float32)
     before, after = np.zeros_like(shape), np.zeros_like(shape)
     before[1:], after[:-1] = shape[:-1], shape[1:]
-    filled = first[:-1][np.diff(first) > 0]
-    before[filled] = 0
-    after[first[1:][np.diff(first) > 0] - 1] = 0
+    number = (found.hash % np.uint64(NEAR_WORDS - 1)).astype(np.int32) + 1
+    near = np.zeros((len(size), 2), np.int32)
+    near[1:, 0], near[:-1, 1] = number[:-1], number[1:]
+    filled = np.diff(first) > 0
+    for side, edge in ((0, first[:-1][filled]), (1, first[1:][filled] - 1)):
+        (before, after)[side][edge] = 0
+        near[edge, side] = 0
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     many = np.maximum(1, np.diff(first))
     of_text = [np.bincount(text, weights=x, minlength=len(many)) for x in (sets > 0, digits >= 6)]
     file = np.stack([of_text[0] > 0, of_text[1] * 20 > many], 1).astype(np.float32)[text]
     lengths = (size[:, None] >= np.array(_LENGTHS)).astype(np.float32)
-    return start, end, first, np.concatenate([np.ones((len(size), 1), np.float32), lengths, shape, before, after, file], 1)
+    return start, end, first, np.concatenate([np.ones((len(size), 1), np.float32), lengths, shape, before, after, file], 1), near
 
 
 class SecretField:
@@ -86,20 +93,26 @@ class SecretField:
 
     def __init__(self) -> None:
         self.emit = np.zeros((FEATURES, STATES))
+        self.near = np.zeros((2, NEAR_WORDS, STATES))
         self.step = np.zeros((STATES, STATES))
         self.step[0, 2] = -1e4
 
-    def fit(self, chains: list[tuple[np.ndarray, np.ndarray]]) -> SecretField:
-        """Maximise the likelihood of (features, tags) chains of equal length by gradient ascent."""
+    def odds(self, x: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """How well each tag suits each token by itself."""
+        return x @ self.emit.astype(x.dtype) + self.near[0][near[..., 0]] + self.near[1][near[..., 1]]
+
+    def fit(self, chains: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> SecretField:
+        """Maximise the likelihood of (features, neighbouring words, tags) chains of equal length by gradient ascent."""
         if not chains:
             self.emit[0, 0] = 10.0
             return self
-        x, tags = np.stack([c[0] for c in chains]).astype(np.float64), np.stack([c[1] for c in chains])
+        x, near, tags = (np.stack(c) for c in zip(*chains))
+        x = x.astype(np.float64)
         truth = np.eye(STATES)[tags]
         steps = np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:])
-        seen_emit, seen_step = np.full_like(self.emit, 1e-8), np.full_like(self.step, 1e-8)
+        seen_emit, seen_near, seen_step = (np.full_like(w, 1e-8) for w in (self.emit, self.near, self.step))
         for _ in range(STEPS):
-            odds = x @ self.emit
+            odds = self.odds(x, near)
             ahead, back = odds.copy(), np.zeros_like(odds)
             for t in range(1, odds.shape[1]):
                 ahead[:, t] += np.logaddexp.reduce(ahead[:, t - 1, :, None] + self.step, axis=1)
@@ -109,11 +122,17 @@ class SecretField:
             chance = np.exp(ahead + back - total)
             pairs = np.exp(ahead[:, :-1, :, None] + self.step + (odds + back)[:, 1:, None, :] - total[..., None]).sum((0, 1))
             emit = np.einsum("ntf,nts->fs", x, truth - chance) / len(x) - 1e-3 * self.emit
+            words_near = -1e-2 * self.near
+            for side in (0, 1):
+                for tag in range(STATES):
+                    words_near[side, :, tag] += np.bincount(near[..., side].ravel(), (truth - chance)[..., tag].ravel(), NEAR_WORDS) / len(x)
             step = (steps - pairs) / len(x) - 1e-3 * np.maximum(self.step, -100)
             step[0, 2] = 0
             seen_emit += emit ** 2
             seen_step += step ** 2
+            seen_near += words_near ** 2
             self.emit += 0.5 * emit / np.sqrt(seen_emit)
+            self.near += 0.05 * words_near / np.sqrt(seen_near)
             self.step += 0.5 * step / np.sqrt(seen_step)
         return self
 
@@ -131,13 +150,20 @@ class SecretField:
         return out
 
     def spans(self, odds: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and last token of each tagged secret.
+        """First and last token of each tagged secret, as in the likeliest tags of whole texts.
 
-        Only stretches where another tag than outside could pay are decoded:
-        elsewhere each token loses more than any change of steps can win.
+        A token is left out, and its text decoded in parts, only if tagging it
+        as outside never makes the tags of a text less likely. The most that
+        another tag can win through the steps to its neighbours is taken off,
+        and also what it costs that a secret which goes on must then begin.
         """
-        gain = self.step.max() - self.step[0, 0] + max(0.0, self.step[1:, 0].max() - self.step[0, 0])
-        worth = odds[:, 1:].max(1) + gain > odds[:, 0]
+        s, tags = self.step, range(STATES)
+        ends = max(s[p, x] + s[x, y] - s[p, 0] - s[0, y] for p in tags for x in (1, 2) for y in (0, 1))
+        goes_on = max(s[p, x] + s[x, 2] + s[2, z] - s[p, 0] - s[0, 1] - s[1, z] for p in tags for x in (1, 2) for z in tags)
+        later = np.full(len(odds), -np.inf)
+        later[:-1] = odds[1:, 2] - odds[1:, 1]
+        later[first[1:][np.diff(first) > 0] - 1] = -np.inf
+        worth = odds[:, 1:].max(1) + np.maximum(ends, goes_on + later) >= odds[:, 0]
         edge = np.flatnonzero(np.diff(np.concatenate([[0], worth.astype(np.int8), [0]])))
         begins, ends = [], []
         for a, b in zip(edge[::2], edge[1::2]):
@@ -156,12 +182,12 @@ class SecretField:
         return np.array(begins, np.int64), np.array(ends, np.int64)
 
 
-def _chains(texts: list[str], width: int = 24) -> list[tuple[np.ndarray, np.ndarray]]:
+def _chains(texts: list[str], width: int = 24) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Windows of tokens, around each pattern span and at the start of texts without any."""
     out = []
     for text in texts:
         raw, offsets = bytes_of(pa.array([text]))
-        start, end, _, x = token_features(raw, offsets)
+        start, end, _, x, near = token_features(raw, offsets)
         if len(start) < width:
             continue
         tags = np.zeros(len(start), np.int64)
@@ -176,16 +202,21 @@ def _chains(texts: list[str], width: int = 24) -> list[tuple[np.ndarray, np.ndar
             chain = tags[a:a + width].copy()
             if chain[0] == 2:
                 chain[0] = 1
-            out.append((x[a:a + width], chain))
+            out.append((x[a:a + width], near[a:a + width], chain))
     return out
 
 
 def train_field(docs: DataFrame, most: int = TRAIN_TEXTS) -> SecretField:
-    """A field learned from up to `most` texts with pattern spans and as many without, chosen by hash."""
+    """A field learned from up to `most` different texts with pattern spans and as many without, chosen by hash.
+
+    Hashes are chosen first, so only the chosen texts leave the scan.
+    """
     texts = docs.select(F.col("text").cast("string").alias("text")).where("length(text) between 1 and 20000")
-    marked = texts.withColumn("hint", F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"))
-    order = F.xxhash64("text")
-    rows = marked.where("hint").orderBy(order).limit(most).union(marked.where("not hint").orderBy(order).limit(most))
+    hint = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
+    places = saved(texts.select(F.xxhash64("text").alias("place"), hint.alias("hint")).distinct())
+    chosen = places.where("hint").orderBy("place").limit(most).union(places.where("not hint").orderBy("place").limit(most))
+    rows = (texts.withColumn("place", F.xxhash64("text")).join(F.broadcast(chosen.select("place")), "place")
+            .groupBy("place").agg(F.first("text").alias("text")).orderBy("place"))
     return SecretField().fit(_chains([r.text for r in rows.collect()]))
 
 
@@ -201,8 +232,8 @@ def find_secrets(docs: DataFrame, field: SecretField) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, most=1 << 20):
             raw, offsets = bytes_of(piece.column("text"))
-            start, end, first, x = token_features(raw, offsets)
-            begins, ends = field.spans(x @ field.emit.astype(np.float32), first) if len(start) else (first[:0], first[:0])
+            start, end, first, x, near = token_features(raw, offsets)
+            begins, ends = field.spans(field.odds(x, near), first) if len(start) else (first[:0], first[:0])
             body, at, out = raw.tobytes(), np.searchsorted(begins, first), []
             for i in range(piece.num_rows):
                 own = body[offsets[i]:offsets[i + 1]]
