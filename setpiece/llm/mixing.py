@@ -3,6 +3,7 @@
 A source's target in words is reached with whole copies of every document
 first. The rest is drawn: each document gets random odds, divided by the odds
 of its inclusion, and the lowest ranks are taken until the words are reached.
+Longer texts are likelier to be drawn than short ones of the same source.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
 BINS = 1 << 16
+EVEN_BYTES = 2000
+MOST_FAVOUR = 4.0
+"""A text of EVEN_BYTES has its source's odds of inclusion. They grow with the root of a text's size, up to
+MOST_FAVOUR times as much, and shrink alike."""
 _UNIT = float(1 << 53)
 
 
@@ -52,17 +57,26 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     )
 
 
-def pareto_rank(identity: Column, chance: Column) -> Column:
-    """Random odds divided by inclusion odds; the random number is a hash of the identity."""
+def favour(text: Column) -> Column:
+    """How many times its source's odds of inclusion a text has."""
+    size = F.coalesce(F.octet_length(text), F.lit(0))
+    return F.greatest(F.lit(1 / MOST_FAVOUR), F.least(F.lit(MOST_FAVOUR), F.sqrt(size / EVEN_BYTES)))
+
+
+def pareto_rank(identity: Column, odds: Column) -> Column:
+    """Random odds divided by inclusion odds; the random number is a hash of the identity.
+
+    Ranks only order the documents of one source, so what its documents' odds
+    have in common can be left out.
+    """
     draw = (F.shiftrightunsigned(identity, 11).cast("double") + 0.5) / _UNIT
-    chance = F.greatest(F.least(chance, F.lit(1 - 1e-9)), F.lit(1e-9))
-    return (draw / (1 - draw)) / (chance / (1 - chance))
+    return (draw / (1 - draw)) / odds
 
 
 def mix_plan(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: whole copies of each document, and the highest rank that gets one more.
 
-    Rows hold source, size and identity. Words are summed over bins of the
+    Rows hold source, size, identity and favour. Words are summed over bins of the
     rank first, so only the bin where the target is reached is sorted.
     """
     plan = small(targets.withColumn("ratio", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
@@ -72,8 +86,8 @@ def mix_plan(rows: DataFrame, targets: DataFrame) -> DataFrame:
     ranked = (
         rows.withColumn("key", F.coalesce(F.concat(F.lit("s"), "source"), F.lit(""))).drop("source")
         .join(plan.select("key", "ratio", "whole", "missing"), "key")
-        .withColumn("rank", pareto_rank(F.col("identity"), F.col("ratio") - F.col("whole")))
-        .withColumn("bin", F.floor(F.shiftrightunsigned("identity", 11) / (_UNIT / BINS)))
+        .withColumn("rank", pareto_rank(F.col("identity"), F.col("favour")))
+        .withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * BINS))
     )
     bins = ranked.groupBy("key", "missing", "bin").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("key").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,14 +113,14 @@ def mix_plan(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _copies() -> Column:
-    rank = pareto_rank(F.col("identity"), F.col("ratio") - F.col("whole"))
+    rank = pareto_rank(F.col("identity"), F.col("favour"))
     return (F.col("whole") + (rank <= F.col("last")).cast("int")).cast("int")
 
 
 def _identified(docs: DataFrame) -> DataFrame:
     """Source, words and identity of each row; rows equal in id and text are drawn alike."""
     return docs.select(column(docs, "doc_id", "string").alias("doc_id"), column(docs, "source", "string").alias("source"),
-                       word_count(F.col("text")).alias("size"),
+                       word_count(F.col("text")).alias("size"), favour(F.col("text")).alias("favour"),
                        F.xxhash64(column(docs, "doc_id", "string"), F.col("text")).alias("identity"))
 
 
@@ -124,7 +138,7 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
     keyed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"),
         F.coalesce(F.concat(F.lit("s"), column(docs, "source", "string")), F.lit("")).alias("key"),
-        F.xxhash64(column(docs, "doc_id", "string"), F.col("text")).alias("identity"))
+        F.xxhash64(column(docs, "doc_id", "string"), F.col("text")).alias("identity"), favour(F.col("text")).alias("favour"))
     return (keyed.join(plan, "key").withColumn("copies", _copies()).where("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*names))
 
