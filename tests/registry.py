@@ -1,8 +1,8 @@
 """Output name -> (spark, tables_dir) function, for the queries with reference SQL."""
 
-from setpiece.plans import corner_reports, corner_steps, corners, frames, jobs, matches, passing, possessions, quality, shots
+from setpiece.plans import corner_reports, corner_steps, corners, frames, jobs, matches, passing, possessions, quality, reconciliation, shots
 
-MODULES = [corner_steps, corners, matches, possessions, shots, passing, frames, quality, corner_reports, jobs]
+MODULES = [corner_steps, corners, matches, possessions, shots, passing, frames, quality, corner_reports, jobs, reconciliation]
 
 
 def query(name):
