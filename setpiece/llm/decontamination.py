@@ -1,10 +1,11 @@
 """Find benchmark passages in a corpus by winnowing.
 
 A passage is ten consecutive words of a benchmark item, or all words of a
-shorter item. Each run of ten words has one fingerprint: the least hash among
-its five-word runs. Equal passages have equal fingerprints, so a document
-passage goes on only if its fingerprint is one of the benchmark's, and is then
-joined with the benchmark's passages themselves.
+shorter item. Each run of ten words keeps one fingerprint: the least hash among
+its five-word runs, which successive runs mostly share. A document's
+fingerprints are joined with the benchmark's, and a match is extended to the
+ten words around it. The extended words are part of the join key, so an opening
+that thousands of items share isn't paired with each of them.
 """
 
 from __future__ import annotations
@@ -60,31 +61,28 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     listed. Identity is the hash of id and text.
     """
     index = saved(benchmark_passages(benchmark).distinct())
-    fingerprints = membership(index.where(F.col("size") == PASSAGE), "fingerprint")
-    passages = membership(index, "passage")
+    known = membership(index, "fingerprint")
     short = sorted(r.size for r in index.where(F.col("size") < PASSAGE).select(F.col("size").alias("size")).distinct().collect())
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             found = words(*bytes_of(piece.column("text")), ALNUM)
-            starts, sizes, hashes = [], [], []
+            starts, sizes, marks, hashes = [], [], [], []
             for size in [PASSAGE, *short]:
-                inside = whole(found.first, size)
-                if size == PASSAGE:
-                    inside &= passes(fingerprints, _fingerprints(found.hash))
-                at = np.flatnonzero(inside)
-                value = _passage_hash(found.hash, size)[at]
-                real = passes(passages, value)
-                starts.append(at[real])
-                hashes.append(value[real])
-                sizes.append(np.full(int(real.sum()), size, np.int32))
-            start, size, value = (np.concatenate(x) for x in (starts, sizes, hashes))
+                mark = _fingerprints(found.hash) if size == PASSAGE else _passage_hash(found.hash, size)
+                at = np.flatnonzero(whole(found.first, size) & passes(known, mark))
+                starts.append(at)
+                marks.append(mark[at])
+                hashes.append(_passage_hash(found.hash[at[:, None] + np.arange(size)].ravel(), size)[::size])
+                sizes.append(np.full(len(at), size, np.int32))
+            start, size, mark, value = (np.concatenate(x) for x in (starts, sizes, marks, hashes))
             order = np.argsort(start, kind="stable")
-            start, size, value = start[order], size[order], value[order]
+            start, size, mark, value = start[order], size[order], mark[order], value[order]
             bounds = np.searchsorted(start, found.first).astype(np.int32)
             place = start - np.repeat(found.first[:-1], np.diff(bounds))
             spans = pa.StructArray.from_arrays(
-                [pa.array(place.astype(np.int32)), pa.array(size), pa.array(value.view(np.int64))], ["start", "size", "passage"])
+                [pa.array(place.astype(np.int32)), pa.array(size), pa.array(mark.view(np.int64)), pa.array(value.view(np.int64))],
+                ["start", "size", "fingerprint", "passage"])
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("identity"), pa.array(found.counts.astype(np.int64)),
                  pa.ListArray.from_arrays(pa.array(bounds), spans)], ["doc_id", "identity", "n_words", "spans"])
@@ -92,8 +90,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = docs.select(column(docs, "doc_id", "long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.xxhash64(column(docs, "doc_id", "long"), F.col("text").cast("string")).alias("identity"))
     scanned = saved(rows.mapInArrow(
-        candidates, "doc_id long, identity long, n_words long, spans array<struct<start:int,size:int,passage:long>>"))
-    by_passage = index.groupBy("passage").agg(F.collect_set("item_id").alias("items"))
+        candidates, "doc_id long, identity long, n_words long, spans array<struct<start:int,size:int,fingerprint:long,passage:long>>"))
+    by_mark = small(index.groupBy("fingerprint", "passage").agg(F.collect_set("item_id").alias("items")))
 
     def cover(done, span):
         end = span["start"] + span["size"]
@@ -102,7 +100,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     hits = (
         scanned.where(F.size("spans") > 0).select("identity", F.explode("spans").alias("span"))
-        .join(small(by_passage).withColumnRenamed("passage", "known"), F.col("span.passage") == F.col("known"))
+        .join(by_mark, (F.col("span.fingerprint") == by_mark["fingerprint"]) & (F.col("span.passage") == by_mark["passage"]))
         .groupBy("identity").agg(F.array_sort(F.collect_set(F.struct("span.start", "span.size"))).alias("spans"),
                                  F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
         .select("identity", F.array_sort("items").alias("items"), F.aggregate(
