@@ -3,7 +3,8 @@
 Every document gets a bottom-k sketch: its least shingle hashes under one hash
 function. Runs of neighbouring sketch values are the keys of inverted lists,
 which bring documents of similar content together. Within a list, documents
-are compared with a few of its members by the sketch of both sets' union.
+are compared with a few of its members by the sketch of both sets' union; those
+unlike these members are listed again under one more sketch value.
 Documents that come near one another this way form small clusters, in which
 the overlaps of whole shingle sets decide about every link.
 """
@@ -30,6 +31,9 @@ RUN = 3
 of 0.8 each, three in a row are missing about once in 10^10 pairs."""
 NEARBY = 0.45
 """Estimated similarity from which documents join a cluster; well below SIMILARITY, as estimates vary."""
+SETTLED = 0.7
+"""Estimated similarity to a hub from which a set needs no more comparisons in a list: sets similar to it differ
+from the hub by at most 0.2 more, so they are near the hub as well."""
 BLOCK = 4_000_000
 """Shingles compared in one task at most: larger clusters are compared block by block."""
 
@@ -125,26 +129,49 @@ def _inverted(classes: DataFrame) -> DataFrame:
     return classes.select("content", "n_shingles", "sketch").mapInArrow(rows, "key long, content long, n_shingles long")
 
 
-def _nearby(classes: DataFrame) -> DataFrame:
-    """Links (a, b) between sets that share a list and seem near by the sketch of their union.
+def _compared(lists: DataFrame, drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b, alike) of sets near by the sketch of their union, and the list entries not settled by them.
 
-    In each list, sets are compared with two members of their own or the next
-    smaller size class, so a list of n sets gives at most 4 n pairs.
+    In each list, sets are compared with two members, the hubs, of each size
+    class next to their own. An entry is settled if it is a hub or much like
+    one of its own class: whatever is similar to it then is near that hub too.
     """
-    level = F.floor(F.log("n_shingles") / F.log(F.lit(1.25)))
-    lists = _inverted(classes).select("key", "content", level.alias("level"))
-    hubs = saved(lists.groupBy("key", "level").agg(F.min("content").alias("first"), F.max("content").alias("last"))
-                 .groupBy("key").agg(F.collect_list(F.struct("level", "first", "last")).alias("hubs"))
+    hubs = saved(lists.groupBy("key", "level").agg(F.min("content").alias("first"), F.max("content").alias("last"),
+                                                   (F.count("*") > 2).alias("crowded"))
+                 .groupBy("key").agg(F.collect_list(F.struct("level", "first", "last", "crowded")).alias("hubs"))
                  .where((F.size("hubs") > 1) | (F.col("hubs")[0]["first"] < F.col("hubs")[0]["last"])))
-    near = F.filter("hubs", lambda h: h["level"].between(F.col("level") - 1, F.col("level")))
+    near = F.filter("hubs", lambda h: h["level"].between(F.col("level") - 1, F.col("level") + 1))
     ends = F.flatten(F.transform(near, lambda h: F.array(h["first"], h["last"])))
+    ordered = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     pairs = (lists.join(hubs, "key").select(F.col("content").alias("a"), F.explode(F.array_distinct(ends)).alias("b"))
-             .where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    drawn = classes.select("content", "sketch")
-    both = (pairs.join(drawn.toDF("a", "one"), "a").join(drawn.toDF("b", "two"), "b"))
+             .where("a <> b").select(*ordered).distinct())
+    both = pairs.join(drawn.toDF("a", "one"), "a").join(drawn.toDF("b", "two"), "b")
     union = F.slice(F.array_sort(F.array_union("one", "two")), 1, SKETCH)
-    shared = F.size(F.array_intersect(union, F.array_intersect("one", "two")))
-    return both.where(shared >= NEARBY * F.size(union)).select("a", "b")
+    alike = F.size(F.array_intersect(union, F.array_intersect("one", "two"))) / F.size(union)
+    links = saved(both.select("a", "b", alike.alias("alike")).where(F.col("alike") >= NEARBY))
+
+    crowds = hubs.select("key", F.explode("hubs").alias("hub")).where("hub.crowded").select("key", "hub.level", "hub.first", "hub.last")
+    unsettled = saved(lists.join(crowds, ["key", "level"]).where("content <> first and content <> last"))
+    settled = (unsettled.select("key", "content", F.col("content").alias("a"), F.explode(F.array("first", "last")).alias("b"))
+               .select("key", "content", *ordered).join(links.where(F.col("alike") >= SETTLED), ["a", "b"], "left_semi"))
+    return links, unsettled.select("key", "content", "level").join(settled, ["key", "content"], "left_anti")
+
+
+def _nearby(classes: DataFrame) -> DataFrame:
+    """Links (a, b) between sets that share a list and seem near.
+
+    Entries that a list's hubs don't settle go on to sublists, keyed by one
+    more value of their sketches, until none is left.
+    """
+    level = F.floor(F.log("n_shingles") / F.log(F.lit(1.25)))
+    lists, drawn = _inverted(classes).select("key", "content", level.alias("level")), classes.select("content", "sketch")
+    found, rest = _compared(lists, drawn)
+    while not (rest := saved(rest)).isEmpty():
+        drawn = saved(drawn.join(rest, "content", "left_semi"))
+        value = F.array_min(F.transform("sketch", lambda v: F.xxhash64("key", v)))
+        links, rest = _compared(saved(rest.join(drawn, "content").select(F.xxhash64("key", value).alias("key"), "content", "level")), drawn)
+        found = found.union(links)
+    return found.select("a", "b")
 
 
 def _linked(similarity: float):

@@ -129,6 +129,16 @@ def test_near_duplicate_groups_equal_all_pairs(docs, nothing, size):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_copies_meet_in_lists_full_of_other_texts(spark, monkeypatch):
+    # Every set is in the same lists, so all are compared with the same two members first.
+    monkeypatch.setattr(near_duplicates, "_keys", lambda values, count: np.arange(16, dtype=np.uint64))
+    random = np.random.default_rng(8)
+    texts = [[f"w{i}" for i in random.integers(0, 5000, 120)] for _ in range(60)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(100 + i, " ".join(t[:-4] + ["end"])) for i, t in enumerate(texts)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 100 for i, _ in rows}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
