@@ -34,6 +34,8 @@ NEARBY = 0.45
 SETTLED = 0.7
 """Estimated similarity to a hub from which a set needs no more comparisons in a list: sets similar to it differ
 from the hub by at most 0.2 more, so they are near the hub as well."""
+MORE_HUBS = 14
+"""Further members that sets are compared with in sublists, which are short and few, so that few rounds remain."""
 BLOCK = 4_000_000
 """Shingles compared in one task at most: larger clusters are compared block by block."""
 
@@ -129,30 +131,32 @@ def _inverted(classes: DataFrame) -> DataFrame:
     return classes.select("content", "n_shingles", "sketch").mapInArrow(rows, "key long, content long, n_shingles long")
 
 
-def _compared(lists: DataFrame, drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _compared(lists: DataFrame, drawn: DataFrame, more: int = 0) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b, alike) of sets near by the sketch of their union, and the list entries not settled by them.
 
-    In each list, sets are compared with two members, the hubs, of each size
-    class next to their own. An entry is settled if it is a hub or much like
+    In each list, sets are compared with two members, the hubs, of their own and
+    each adjacent size class, or with up to two and `more`. An entry is settled if it is a hub or much like
     one of its own class: whatever is similar to it then is near that hub too.
     """
-    hubs = saved(lists.groupBy("key", "level").agg(F.min("content").alias("first"), F.max("content").alias("last"),
-                                                   (F.count("*") > 2).alias("crowded"))
-                 .groupBy("key").agg(F.collect_list(F.struct("level", "first", "last", "crowded")).alias("hubs"))
-                 .where((F.size("hubs") > 1) | (F.col("hubs")[0]["first"] < F.col("hubs")[0]["last"])))
+    picks = [F.min("content"), F.max("content"),
+             *[F.min(F.when(F.pmod("content", F.lit(more)) == i, F.col("content"))) for i in range(more)]]
+    hubs = saved(lists.groupBy("key", "level")
+                 .agg(F.array_distinct(F.array_compact(F.array(*picks))).alias("some"), F.count("*").alias("members"))
+                 .groupBy("key").agg(F.collect_list(F.struct("level", "some", "members")).alias("hubs"))
+                 .where((F.size("hubs") > 1) | (F.col("hubs")[0]["members"] > 1)))
     near = F.filter("hubs", lambda h: h["level"].between(F.col("level") - 1, F.col("level") + 1))
-    ends = F.flatten(F.transform(near, lambda h: F.array(h["first"], h["last"])))
+    others = F.flatten(F.transform(near, lambda h: h["some"]))
     ordered = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    pairs = (lists.join(hubs, "key").select(F.col("content").alias("a"), F.explode(F.array_distinct(ends)).alias("b"))
+    pairs = (lists.join(hubs, "key").select(F.col("content").alias("a"), F.explode(others).alias("b"))
              .where("a <> b").select(*ordered).distinct())
     both = pairs.join(drawn.toDF("a", "one"), "a").join(drawn.toDF("b", "two"), "b")
     union = F.slice(F.array_sort(F.array_union("one", "two")), 1, SKETCH)
     alike = F.size(F.array_intersect(union, F.array_intersect("one", "two"))) / F.size(union)
     links = saved(both.select("a", "b", alike.alias("alike")).where(F.col("alike") >= NEARBY))
 
-    crowds = hubs.select("key", F.explode("hubs").alias("hub")).where("hub.crowded").select("key", "hub.level", "hub.first", "hub.last")
-    unsettled = saved(lists.join(crowds, ["key", "level"]).where("content <> first and content <> last"))
-    settled = (unsettled.select("key", "content", F.col("content").alias("a"), F.explode(F.array("first", "last")).alias("b"))
+    crowds = hubs.select("key", F.explode("hubs").alias("hub")).where("hub.members > size(hub.some)").select("key", "hub.level", "hub.some")
+    unsettled = saved(lists.join(crowds, ["key", "level"]).where("not array_contains(some, content)"))
+    settled = (unsettled.select("key", "content", F.col("content").alias("a"), F.explode("some").alias("b"))
                .select("key", "content", *ordered).join(links.where(F.col("alike") >= SETTLED), ["a", "b"], "left_semi"))
     return links, unsettled.select("key", "content", "level").join(settled, ["key", "content"], "left_anti")
 
@@ -166,11 +170,13 @@ def _nearby(classes: DataFrame) -> DataFrame:
     level = F.floor(F.log("n_shingles") / F.log(F.lit(1.25)))
     lists, drawn = _inverted(classes).select("key", "content", level.alias("level")), classes.select("content", "sketch")
     found, rest = _compared(lists, drawn)
-    while not (rest := saved(rest)).isEmpty():
-        drawn = saved(drawn.join(rest, "content", "left_semi"))
+    rest = saved(rest)
+    drawn = saved(drawn.join(rest, "content", "left_semi"))
+    while not rest.isEmpty():
         value = F.array_min(F.transform("sketch", lambda v: F.xxhash64("key", v)))
-        links, rest = _compared(saved(rest.join(drawn, "content").select(F.xxhash64("key", value).alias("key"), "content", "level")), drawn)
-        found = found.union(links)
+        lists = rest.join(drawn, "content").select(F.xxhash64("key", value).alias("key"), "content", "level")
+        links, rest = _compared(lists, drawn, MORE_HUBS)
+        found, rest = found.union(links), saved(rest)
     return found.select("a", "b")
 
 
