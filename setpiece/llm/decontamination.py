@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpiece.llm.tables import column, documents, membership, passes, saved, small
-from setpiece.llm.texts import ALNUM, bytes_of, ngrams, pieces, sliding_min, whole, words
+from setpiece.llm.texts import ALNUM, PIECE_BYTES, bytes_of, ngrams, pieces, sliding_min, whole, words
 
 PASSAGE = 10
 GRAM = 5
@@ -65,7 +65,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     short = sorted(r.size for r in index.where(F.col("size") < PASSAGE).select(F.col("size").alias("size")).distinct().collect())
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, most=PIECE_BYTES // 4):
             found = words(*bytes_of(piece.column("text")), ALNUM)
             starts, sizes, marks, hashes = [], [], [], []
             for size in [PASSAGE, *short]:
