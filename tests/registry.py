@@ -1,8 +1,10 @@
 """Output name -> (spark, tables_dir) function, for the queries with reference SQL."""
 
-from setpiece.plans import corner_reports, corner_steps, corners, frames, jobs, matches, passing, possessions, quality, reconciliation, shots
+from setpiece.plans import (
+    corner_reports, corner_steps, corners, dossiers, frames, jobs, matches, passing, possessions, quality, reconciliation, restatement, shots,
+)
 
-MODULES = [corner_steps, corners, matches, possessions, shots, passing, frames, quality, corner_reports, jobs, reconciliation]
+MODULES = [corner_steps, corners, matches, possessions, shots, passing, frames, quality, corner_reports, jobs, reconciliation, restatement, dossiers]
 
 
 def query(name):
