@@ -1,7 +1,7 @@
 """Corner facts maintained from the event and frame streams.
 
 Each micro-batch of either stream is first appended to a raw store (one
-folder per micro-batch, written once; see sources.generations). The matches it touches are
+folder per micro-batch, written once and merged with others later; see sources.generations). The matches it touches are
 then recomputed from all their raw rows so far and committed to a
 CornerFactsStore, which replaces those matches' corners in one step. Rows
 arriving late or out of order therefore update the corners they belong to.
@@ -79,16 +79,20 @@ class CornerFactsStream:
         frames = frames.join(corner_ids.select(F.col("id").alias("event_uuid")), "event_uuid", "left_semi")
         self.store.apply_batch(events, frames)
 
+    def _append(self, rows: DataFrame, path: str, batch: str, partition_by: list[str] | None = None) -> None:
+        generations.write_batch_once(rows, path, batch, partition_by)
+        generations.merge_batches(self.spark, path, batch, rows.schema, partition_by)
+
     def on_events(self, batch: DataFrame, batch_id: int) -> None:
         bucketed = batch.withColumn("bucket", self._bucket(F.col("match_id")))
-        generations.write_batch_once(bucketed, self.raw_events, f"e{batch_id:012d}", partition_by=["bucket"])
+        self._append(bucketed, self.raw_events, f"e{batch_id:012d}", ["bucket"])
         corners = batch.where(F.col("pass_type_name") == "Corner").select("id", "match_id")
-        generations.write_batch_once(corners, self.corner_index, f"e{batch_id:012d}")
+        self._append(corners, self.corner_index, f"e{batch_id:012d}")
         self._recompute(batch.select("match_id").distinct())
 
     def on_frames(self, batch: DataFrame, batch_id: int) -> None:
         bucketed = batch.withColumn("bucket", self._bucket(F.col("event_uuid")))
-        generations.write_batch_once(bucketed, self.raw_frames, f"f{batch_id:012d}", partition_by=["bucket"])
+        self._append(bucketed, self.raw_frames, f"f{batch_id:012d}", ["bucket"])
         index = self._all(self.corner_index, "id string, match_id long")
         if index is None:
             return
