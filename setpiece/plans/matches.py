@@ -93,11 +93,9 @@ def summarize_matches(matches: DataFrame, ratings: DataFrame, cfg: CornerConfig)
         ),
         L.opposition(F.col("home_team_name"), F.col("away_team_name"), focal).alias("opposition"),
     )
-    # One row per rated team: a fixed-size list, safe to broadcast.
-    rated = F.broadcast(
-        load_ratings(ratings, cfg).select(
-            F.col("team_name").alias("_rated"), "points_per_match", "goal_difference", "opponent_tier"
-        )
+    # One row per rated team: Spark broadcasts it if its measured size allows.
+    rated = load_ratings(ratings, cfg).select(
+        F.col("team_name").alias("_rated"), "points_per_match", "goal_difference", "opponent_tier"
     )
     df = df.join(rated, F.col("opposition") == F.col("_rated"), "left")
     return df.withColumn("match_date", F.col("match_date_dmy")).select(*SUMMARY_COLUMNS)

@@ -114,7 +114,7 @@ def sample_events(events: DataFrame, fraction: float, seed: int) -> DataFrame:
     """
     u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11) / F.lit(float(1 << 53))
     kept = events.where(u < fraction).select("id", "match_id", "type_name")
-    return kept.dropDuplicates(["id"])
+    return distinct_events(kept)
 
 
 def stratified_event_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from setpiece.functions import geometry as G
 from setpiece.plans.matches import current_versions
+from setpiece.operators.dedupe import distinct_events
 from setpiece.sources.tables import read_events, read_matches
 
 
@@ -57,9 +58,9 @@ def player_shooting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_match_xg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per match and team: shots, goals and expected goals, in total and from corner possessions."""
-    ev = read_events(spark, tables_dir).select(
+    ev = distinct_events(read_events(spark, tables_dir).select(
         "id", "match_id", "team_id", "type_name", "shot_outcome_name", "shot_xg", "play_pattern_name"
-    ).dropDuplicates(["id"])
+    ))
     shot = F.col("type_name") == "Shot"
     corner_shot = shot & (F.col("play_pattern_name") == "From Corner")
     return ev.groupBy("match_id", "team_id").agg(
