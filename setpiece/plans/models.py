@@ -76,9 +76,9 @@ def xg_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     shots = (
         read_events(spark, tables_dir)
         .where((F.col("type_name") == "Shot") & F.col("location_x").isNotNull() & F.col("location_y").isNotNull())
-        .dropDuplicates(["id"])
         .select("id", "match_id", "location_x", "location_y", "shot_body_part_name", "play_pattern_name",
                 (F.col("shot_outcome_name") == "Goal").cast("double").alias("label"))
+        .distinct()
         .na.fill({"label": 0.0})
     )
     feats = shot_features(shots)
