@@ -1,25 +1,22 @@
 """Elo ratings of every team, replaying finished matches in date order.
 
-A rating update touches only the two teams of a match, so two matches that
-share no team can be applied in either order with the same result. The
-replay therefore runs in steps: each step applies, at once, every match that
-is the next unplayed match of both of its teams, exactly as a one-at-a-time
-replay in date order would. The number of steps is the longest chain of
-matches linked by a shared team (about the number of matches a team plays),
-not the number of matches, and every step is an ordinary distributed join
-and aggregation over the teams' current ratings. Every match of a month
-precedes every match of the next month, so the months are replayed one
-after another and a step reads only its month's (team, match) rows, from a
-table partitioned by month. The ratings are written as a table under the
-shared checkpoint folder after each step, so a lost executor costs at most
-one step and the plan never grows with the number of steps.
+Each update depends on the ratings that earlier matches left behind, so the
+replay itself is one sequence. All matches are numbered in its order by
+Spark and written as pieces of MATCHES_PER_STEP. One step replays one piece
+in one task, which gets the piece and the current ratings of the teams in it
+and nothing else. A larger archive therefore takes more steps, not larger
+tasks, and their number doesn't depend on how often a team plays. The
+ratings are written as a table under the shared checkpoint folder after each
+step, so a lost executor costs at most one step and the plan never grows
+with the number of steps.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpiece.functions.text import parse_match_date
@@ -35,6 +32,10 @@ ELO_K = 20.0
 ELO_HOME_ADVANTAGE = 60.0
 ELO_SCALE = 400.0
 
+# Matches that one task replays in a row.
+MATCHES_PER_STEP = 5000
+RATINGS = "team_id long, rating double, matches long"
+
 
 def dated_matches(matches: DataFrame) -> DataFrame:
     """Finished current versions whose date parses, with the home side's score s (1, 0.5, 0)."""
@@ -48,71 +49,42 @@ def dated_matches(matches: DataFrame) -> DataFrame:
     )
 
 
-def team_sequence(dated: DataFrame) -> DataFrame:
-    """One row per (team, match): k is the match's 1-based place in the team's own order.
-
-    A team's matches are ordered by date, kick-off text and match_id, the
-    same order the whole replay follows, so the k-th match of a team is
-    always the one its k-th update comes from. Numbering runs per team and
-    month, so no team's whole history meets in one task. sides is the
-    number of distinct teams of the match (1 when a sheet names one team
-    twice).
-    """
-    cols = ["match_id", "played_on", "kick_off", "home_team_id", "away_team_id", "s"]
-    home = dated.select(F.col("home_team_id").alias("team_id"), *cols)
-    away = dated.select(F.col("away_team_id").alias("team_id"), *cols)
-    rows = home.unionByName(away).dropDuplicates(["team_id", "match_id"])
-    numbered = running_position(
-        rows, "team_id", F.trunc("played_on", "month"), [F.col("played_on"), F.col("kick_off"), F.col("match_id")]
-    )
-    return numbered.select(
-        "team_id",
-        "k",
-        F.trunc("played_on", "month").alias("month"),
-        "match_id",
-        "home_team_id",
-        "away_team_id",
-        "s",
-        F.when(F.col("home_team_id") == F.col("away_team_id"), 1).otherwise(2).alias("sides"),
-    )
-
-
-def _expected_home(h: Column, a: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (a - h - F.lit(ELO_HOME_ADVANTAGE)) / F.lit(ELO_SCALE)))
-
-
-def _step(state: DataFrame, seq: DataFrame) -> DataFrame:
-    """Apply every match that is the next unplayed match of all of its teams."""
-    lookup = seq.select(
-        F.col("team_id").alias("_team"), F.col("k").alias("_k"), "match_id", "home_team_id", "away_team_id", "s",
-        "sides",
-    )
-    nxt = state.join(lookup, (F.col("team_id") == F.col("_team")) & (F.col("_k") == F.col("done") + 1)).select(
-        "team_id", "rating", "match_id", "home_team_id", "away_team_id", "s", "sides"
-    )
-    per_match = Window.partitionBy("match_id")
-    nxt = nxt.select(
-        "*",
-        F.count(F.lit(1)).over(per_match).alias("_present"),
-        F.max(F.when(F.col("team_id") == F.col("home_team_id"), F.col("rating"))).over(per_match).alias("_h"),
-        F.max(F.when(F.col("team_id") == F.col("away_team_id"), F.col("rating"))).over(per_match).alias("_a"),
-    )
-    ready = nxt.where(F.col("_present") == F.col("sides"))
-    d = F.lit(ELO_K) * (F.col("s") - _expected_home(F.col("_h"), F.col("_a")))
-    # Added to the home side, then subtracted from the away side, as a replay does.
-    moved = ready.select(
-        F.col("team_id").alias("_moved"),
-        (
-            (F.col("rating") + F.when(F.col("team_id") == F.col("home_team_id"), d).otherwise(F.lit(0.0)))
-            + F.when(F.col("team_id") == F.col("away_team_id"), -d).otherwise(F.lit(0.0))
-        ).alias("_rating"),
-    )
-    out = state.join(moved, F.col("team_id") == F.col("_moved"), "left")
-    return out.select(
-        "team_id",
-        F.coalesce(F.col("_rating"), F.col("rating")).alias("rating"),
-        (F.col("done") + F.when(F.col("_moved").isNotNull(), 1).otherwise(0)).alias("done"),
-    )
+def replay_order(dated: DataFrame) -> DataFrame:
+    """Matches with their place k in the whole replay (from 1): by date, kick-off text and match_id."""
+    return running_position(
+        dated.withColumn("all", F.lit(0)), "all", F.col("played_on"), [F.col("played_on"), F.col("kick_off"), F.col("match_id")]
+    ).select("k", "home_team_id", "away_team_id", "s")
+
+
+def _replay(matches: pa.Table, ratings: pa.Table) -> pa.Table:
+    """Ratings and match counts of the teams in one piece after its matches."""
+    known = {r["team_id"]: (r["rating"], r["matches"]) for r in ratings.to_pylist()}
+    rating = {team: r for team, (r, _) in known.items()}
+    played = {team: n for team, (_, n) in known.items()}
+    for m in matches.sort_by("k").to_pylist():
+        home, away = m["home_team_id"], m["away_team_id"]
+        h, a = rating.setdefault(home, ELO_START), rating.setdefault(away, ELO_START)
+        change = ELO_K * (m["s"] - 1.0 / (1.0 + 10.0 ** ((a - h - ELO_HOME_ADVANTAGE) / ELO_SCALE)))
+        # Added to the home side, then subtracted from the away side, also if a sheet names one team twice.
+        rating[home] += change
+        rating[away] -= change
+        for team in {home, away}:
+            played[team] = played.get(team, 0) + 1
+    return pa.table({
+        "team_id": pa.array(rating, pa.int64()),
+        "rating": pa.array(rating.values(), pa.float64()),
+        "matches": pa.array([played[team] for team in rating], pa.int64()),
+    })
+
+
+def _step(ratings: DataFrame, piece: DataFrame) -> DataFrame:
+    """All ratings after the matches of one piece."""
+    teams = piece.select(F.explode(F.array("home_team_id", "away_team_id")).alias("playing")).distinct()
+    playing = ratings.join(teams, F.col("team_id").eqNullSafe(F.col("playing")), "left_semi")
+    resting = ratings.join(teams, F.col("team_id").eqNullSafe(F.col("playing")), "left_anti")
+    one = F.lit(0).alias("one")
+    moved = piece.groupBy(one).cogroup(playing.groupBy(one)).applyInArrow(_replay, RATINGS)
+    return resting.unionByName(moved)
 
 
 def replay_elo(dated: DataFrame) -> DataFrame:
@@ -124,33 +96,15 @@ def replay_elo(dated: DataFrame) -> DataFrame:
     """
     spark = dated.sparkSession
     work = f"{shared_dir(spark)}/setpiece-work/elo-{uuid.uuid4().hex}"
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
-
-    team_sequence(dated).write.partitionBy("month").parquet(f"{work}/sequence")
-    seq = spark.read.parquet(f"{work}/sequence")
-    # One row per calendar month of the archive.
-    months = seq.groupBy("month").count().orderBy("month").collect()
-    state = saved(
-        seq.select("team_id").distinct().select("team_id", F.lit(ELO_START).alias("rating"), F.lit(0).alias("done")),
-        "ratings-000000",
-    )
-    applied, step = 0, 0
-    for month in months:
-        rows = seq.where(F.col("month") == F.lit(month["month"]))
-        target = applied + month["count"]
-        while applied < target:
-            step += 1
-            state = saved(_step(state, rows), f"ratings-{step:06d}")
-            now = state.agg(F.sum("done")).first()[0] or 0
-            if now == applied:
-                raise RuntimeError("Elo replay made no progress; the match order is inconsistent")
-            applied = now
-    return state.where(F.col("done") > 0).select(
-        "team_id", "rating", F.col("done").cast("long").alias("matches")
-    )
+    piece = F.floor((F.col("k") - 1) / MATCHES_PER_STEP).alias("piece")
+    replay_order(dated).select("*", piece).repartition("piece").write.partitionBy("piece").parquet(f"{work}/matches")
+    ratings = spark.createDataFrame([], RATINGS)
+    matches = spark.read.schema("k long, home_team_id long, away_team_id long, s double, piece long").parquet(f"{work}/matches")
+    last = matches.agg(F.max("piece")).first()[0]
+    for n in range(0 if last is None else last + 1):
+        _step(ratings, matches.where(F.col("piece") == n)).write.parquet(f"{work}/ratings-{n:06d}")
+        ratings = spark.read.schema(RATINGS).parquet(f"{work}/ratings-{n:06d}")
+    return ratings
 
 
 def team_elo(spark: SparkSession, tables_dir: str) -> DataFrame:

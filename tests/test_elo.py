@@ -111,9 +111,24 @@ def test_replay_on_odd_sheets(spark):
 
 
 def test_replay_is_a_chain_per_team(spark):
-    # Made-up season where one team plays every match: each step applies one match.
+    # Made-up season where one team plays every match.
     rows = [_sheet(i, f"2024-01-{i:02d}", "15:00:00.000", 1, 100 + i, i % 3, 1, 1) for i in range(1, 9)]
     df = spark.createDataFrame(rows, MATCH_SCHEMA)
     got = elo.replay_elo(elo.dated_matches(df))
     _assert_same(_rows_of(got), brute_force_elo(rows))
     assert got.where(F.col("team_id") == 1).first().matches == 8
+
+
+def test_long_chains_take_few_jobs(spark, monkeypatch):
+    # Made-up season where one team plays every match, so none can be replayed beside another.
+    rows = [_sheet(i, f"2024-{1 + i // 28:02d}-{1 + i % 28:02d}", "15:00:00.000", 1, 100 + i % 7, i % 3, 1, 1) for i in range(60)]
+    df = spark.createDataFrame(rows, MATCH_SCHEMA)
+    monkeypatch.setattr(elo, "MATCHES_PER_STEP", 25)
+    spark.sparkContext.setJobGroup("elo", "long chain")
+    try:
+        got = _rows_of(elo.replay_elo(elo.dated_matches(df)))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("elo"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    _assert_same(got, brute_force_elo(rows))
+    assert jobs < 60
