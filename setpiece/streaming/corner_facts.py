@@ -30,7 +30,7 @@ from setpiece.config import CornerConfig
 from setpiece.plans.jobs import CornerFactsStore
 from setpiece.sources import generations
 from setpiece.sources.tables import EVENT_SCHEMA, FRAME_SCHEMA
-from setpiece.streaming.feeds import _run
+from setpiece.streaming.feeds import _run, delivered
 
 # Hash buckets of raw events by match id, and of raw frames by event id.
 BUCKETS = 64
@@ -101,9 +101,9 @@ class CornerFactsStream:
 
     def run(self, events_dir: str, frames_dir: str, checkpoint_dir: str) -> None:
         """Process what has arrived on both streams, events first, then frames."""
-        ev = self.spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(events_dir)
+        ev = delivered(self.spark, events_dir, EVENT_SCHEMA)
         _run(ev.writeStream.foreachBatch(self.on_events), f"{checkpoint_dir}/events")
-        fr = self.spark.readStream.schema(FRAME_SCHEMA).option("maxFilesPerTrigger", 1).parquet(frames_dir)
+        fr = delivered(self.spark, frames_dir, FRAME_SCHEMA)
         _run(fr.writeStream.foreachBatch(self.on_frames), f"{checkpoint_dir}/frames")
 
     def current(self) -> DataFrame:
