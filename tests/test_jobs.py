@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from setpiece.operators import dedupe
 from setpiece.plans import jobs
 from setpiece.sources.csv import load_csv_tables, read_csv_table, write_csv_atomically
 from setpiece.sources import generations, snapshots
@@ -105,3 +106,13 @@ def test_report_from_csv_equals_report_from_parquet(spark, data_root, tmp_path):
     assert weeks == sorted(weeks)
     with pytest.raises(SchemaMismatch, match="event_index"):
         load_csv_tables(spark, {"match_events": files["match_events"]}, f"{tmp_path}/other")
+
+
+def test_copies_go_once_and_rows_move_once(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "FEW_COPIES", 5)
+    ids = spark.range(300).select(F.when(F.col("id") > 9, F.least("id", F.lit(100))).alias("id"))
+    rows = ids.select("id", (F.col("id") % 7).alias("match_id"), F.lit("pass").alias("type_name"))
+    got = dedupe.distinct_in_matches(rows, ["id"])
+    assert sorted(got.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
+    places = got.select("match_id", F.spark_partition_id()).distinct().collect()
+    assert len(places) == len({r.match_id for r in places})
