@@ -108,6 +108,14 @@ def test_report_from_csv_equals_report_from_parquet(spark, data_root, tmp_path):
         load_csv_tables(spark, {"match_events": files["match_events"]}, f"{tmp_path}/other")
 
 
+def test_small_run_is_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(200).select(F.col("id").alias("match_id"), F.lit("late").alias("reason"))
+    generations.write_run(rows, f"{tmp_path}/table")
+    files = list((tmp_path / "table").glob("run=*/match_id=*/*.parquet"))
+    assert len(files) == 200
+    assert len({f.name.split("-")[1] for f in files}) > 4
+
+
 def test_copies_go_once_and_rows_move_once(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "FEW_COPIES", 5)
     ids = spark.range(300).select(F.when(F.col("id") > 9, F.least("id", F.lit(100))).alias("id"))
