@@ -5,7 +5,8 @@ function. Runs of neighbouring sketch values are the keys of inverted lists,
 which bring documents of similar content together. Within a list, documents
 are compared with a few of its members by the sketch of both sets' union; those
 unlike these members are listed again under one more sketch value.
-Documents that come near one another this way form small clusters, in which
+Documents that come near one another this way form small clusters, and a list
+whose documents are in one cluster needs no more comparisons. Within a cluster,
 the overlaps of whole shingle sets decide about every link.
 """
 
@@ -34,8 +35,17 @@ NEARBY = 0.45
 SETTLED = 0.7
 """Estimated similarity to a hub from which a set needs no more comparisons in a list: sets similar to it differ
 from the hub by at most 0.2 more, so they are near the hub as well."""
-MORE_HUBS = 14
-"""Further members that sets are compared with in sublists, which are short and few, so that few rounds remain."""
+SUBLISTS = 4
+"""Sublists that each unsettled set goes to, each for sets that agree in DRAWN random values of their sketches.
+Two sets that share 0.8 of their values meet in at least one with a chance of 0.94, others hardly."""
+DRAWN = 3
+MORE_HUBS = 2
+"""Further members that sets are compared with in sublists."""
+EARLY = 3
+"""Lists of each set that are compared first. They bring most of a large group of near copies into one cluster, so that
+its sets needn't meet again in all their other lists."""
+PIECE_BYTES = 1 << 20
+"""Text handled at a time; its arrays take some forty times as much memory."""
 BLOCK = 4_000_000
 """Shingles compared in one task at most: larger clusters are compared block by block."""
 
@@ -65,7 +75,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, identity, n_shingles, content (hash of the shingle set) and sketch of every document."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, most=PIECE_BYTES):
             grams, first = _sets(piece, size)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
             content = mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
@@ -116,68 +126,125 @@ def _keys(values: np.ndarray, count: int) -> np.ndarray:
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
-def _inverted(classes: DataFrame) -> DataFrame:
+def _entries(sets: DataFrame, marks: np.ndarray | None = None, most: int | None = None) -> DataFrame:
+    """key, content, level and root of the list entries: of marked keys only, or of each set's `most` least."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("sketch")
             flat, at = lists.values.to_numpy(), lists.offsets.to_numpy()
-            keys = [_keys(flat[a:b], n) for a, b, n in zip(at[:-1], at[1:], batch.column("n_shingles").to_pylist())]
+            keys = [_keys(flat[a:b], n)[:most] for a, b, n in zip(at[:-1], at[1:], batch.column("n_shingles").to_pylist())]
+            if marks is not None:
+                keys = [k[passes(marks, k)] for k in keys]
             many = [len(k) for k in keys]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)),
-                 pa.array(np.repeat(batch.column("content").to_numpy(), many)),
-                 pa.array(np.repeat(batch.column("n_shingles").to_numpy(), many))], ["key", "content", "n_shingles"])
+                 *[pa.array(np.repeat(batch.column(c).to_numpy(), many)) for c in ("content", "level", "root")]],
+                ["key", "content", "level", "root"])
+
+    return sets.select("content", "n_shingles", "sketch", "level", "root").mapInArrow(
+        rows, "key long, content long, level long, root long")
+
+
+def _inverted(sets: DataFrame) -> DataFrame:
+    """The entries of all lists that hold sets of several clusters.
+
+    Most lists hold one set or one cluster. They are told by a bitmap of the
+    others' keys and left out, so only half of each key is shuffled for them.
+    """
+    code = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("code")
+    apart = (_entries(sets).groupBy(code).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high"))
+    return _entries(sets, membership(apart, "code"))
 
-    return classes.select("content", "n_shingles", "sketch").mapInArrow(rows, "key long, content long, n_shingles long")
+
+def _sublists(entries: DataFrame) -> DataFrame:
+    """key, content and level of every entry in SUBLISTS lists, which sets share if the same DRAWN values come first in a random order."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, key = batch.column("sketch"), batch.column("key").to_numpy().view(np.uint64)
+            flat, at = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy().astype(np.int64)
+            many = np.diff(at)
+            row = np.repeat(np.arange(len(many)), many)
+            values = np.full((len(many), SKETCH), np.iinfo(np.uint64).max)
+            for n in range(SUBLISTS):
+                own = mix(key + np.uint64(n + 1))
+                values[row, np.arange(len(row)) - np.repeat(at[:-1] - at[0], many)] = mix(flat[at[0]:at[-1]] ^ own[row])
+                least = np.sort(np.partition(values, DRAWN, axis=1)[:, :DRAWN], axis=1)
+                keys = mix(own + mix(least * np.arange(1, 2 * DRAWN, 2, dtype=np.uint64)).sum(axis=1, dtype=np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("content"), batch.column("level")],
+                                                 ["key", "content", "level"])
+
+    return entries.select("key", "content", "level", "sketch").mapInArrow(rows, "key long, content long, level long")
 
 
 def _compared(lists: DataFrame, drawn: DataFrame, more: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b, alike) of sets near by the sketch of their union, and the list entries not settled by them.
+    """Links (a, b, one, two) between sets near by the sketch of their union, with their clusters, and the entries not settled.
 
     In each list, sets are compared with two members, the hubs, of their own and
-    each adjacent size class, or with up to two and `more`. An entry is settled if it is a hub or much like
-    one of its own class: whatever is similar to it then is near that hub too.
+    each adjacent size class, or with up to two and `more`, unless both are in one cluster already.
+    An entry is settled if it is a hub or much like one of its own class:
+    whatever is similar to it then is near that hub too.
     """
-    picks = [F.min("content"), F.max("content"),
-             *[F.min(F.when(F.pmod("content", F.lit(more)) == i, F.col("content"))) for i in range(more)]]
+    least = [F.col("content"), *[F.when(F.pmod("content", F.lit(more)) == i, F.col("content")) for i in range(more)]]
+    picks = [F.struct(F.max("content").alias("content"), F.max_by("root", "content").alias("root")),
+             *[F.struct(F.min(c).alias("content"), F.min_by("root", c).alias("root")) for c in least]]
+    some = F.array_distinct(F.filter(F.array(*picks), lambda h: h["content"].isNotNull()))
     hubs = saved(lists.groupBy("key", "level")
-                 .agg(F.array_distinct(F.array_compact(F.array(*picks))).alias("some"), F.count("*").alias("members"))
-                 .groupBy("key").agg(F.collect_list(F.struct("level", "some", "members")).alias("hubs"))
-                 .where((F.size("hubs") > 1) | (F.col("hubs")[0]["members"] > 1)))
+                 .agg(some.alias("some"), F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high"))
+                 .groupBy("key").agg(F.collect_list(F.struct("level", "some", "members")).alias("hubs"),
+                                     F.min("low").alias("low"), F.max("high").alias("high"))
+                 .where("low < high").select("key", "hubs"))
     near = F.filter("hubs", lambda h: h["level"].between(F.col("level") - 1, F.col("level") + 1))
     others = F.flatten(F.transform(near, lambda h: h["some"]))
-    ordered = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    pairs = (lists.join(hubs, "key").select(F.col("content").alias("a"), F.explode(others).alias("b"))
-             .where("a <> b").select(*ordered).distinct())
-    both = pairs.join(drawn.toDF("a", "one"), "a").join(drawn.toDF("b", "two"), "b")
-    union = F.slice(F.array_sort(F.array_union("one", "two")), 1, SKETCH)
-    alike = F.size(F.array_intersect(union, F.array_intersect("one", "two"))) / F.size(union)
-    links = saved(both.select("a", "b", alike.alias("alike")).where(F.col("alike") >= NEARBY))
-
-    crowds = hubs.select("key", F.explode("hubs").alias("hub")).where("hub.members > size(hub.some)").select("key", "hub.level", "hub.some")
+    pairs = (lists.join(hubs, "key").select(F.struct("content", "root").alias("own"), F.explode(others).alias("hub"))
+             .where("own.root <> hub.root").select(F.greatest("own", "hub").alias("x"), F.least("own", "hub").alias("y"))
+             .select(F.col("x.content").alias("a"), F.col("y.content").alias("b"), F.col("x.root").alias("one"), F.col("y.root").alias("two"))
+             .distinct())
+    both = pairs.join(drawn.toDF("a", "first"), "a").join(drawn.toDF("b", "second"), "b")
+    union = F.slice(F.array_sort(F.array_union("first", "second")), 1, SKETCH)
+    alike = F.size(F.array_intersect(union, F.array_intersect("first", "second"))) / F.size(union)
+    links = saved(both.select("a", "b", "one", "two", alike.alias("alike")).where(F.col("alike") >= NEARBY))
+
+    crowds = (hubs.select("key", F.explode("hubs").alias("hub")).where("hub.members > size(hub.some)")
+              .select("key", "hub.level", F.col("hub.some.content").alias("some")))
     unsettled = saved(lists.join(crowds, ["key", "level"]).where("not array_contains(some, content)"))
-    settled = (unsettled.select("key", "content", F.col("content").alias("a"), F.explode("some").alias("b"))
-               .select("key", "content", *ordered).join(links.where(F.col("alike") >= SETTLED), ["a", "b"], "left_semi"))
+    settled = (unsettled.select("key", "content", F.explode("some").alias("hub"))
+               .select("key", "content", F.greatest("content", "hub").alias("a"), F.least("content", "hub").alias("b"))
+               .join(links.where(F.col("alike") >= SETTLED), ["a", "b"], "left_semi"))
     return links, unsettled.select("key", "content", "level").join(settled, ["key", "content"], "left_anti")
 
 
+def _merged(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """The clusters (content, root) after joining those that links connect."""
+    if links.isEmpty():
+        return clusters
+    moved = connected_components(links.select(F.col("one").alias("a"), F.col("two").alias("b")))
+    return saved(clusters.join(moved.toDF("root", "new"), "root", "left").select("content", F.coalesce("new", "root").alias("root")))
+
+
 def _nearby(classes: DataFrame) -> DataFrame:
-    """Links (a, b) between sets that share a list and seem near.
+    """Clusters (content, root) of two or more sets that share lists and seem near.
 
-    Entries that a list's hubs don't settle go on to sublists, keyed by one
-    more value of their sketches, until none is left.
+    Entries that a list's hubs don't settle go on to sublists, keyed by more
+    values of their sketches, until each list is within one cluster.
     """
-    level = F.floor(F.log("n_shingles") / F.log(F.lit(1.25)))
-    lists, drawn = _inverted(classes).select("key", "content", level.alias("level")), classes.select("content", "sketch")
-    found, rest = _compared(lists, drawn)
-    rest = saved(rest)
-    drawn = saved(drawn.join(rest, "content", "left_semi"))
-    while not rest.isEmpty():
-        value = F.array_min(F.transform("sketch", lambda v: F.xxhash64("key", v)))
-        lists = rest.join(drawn, "content").select(F.xxhash64("key", value).alias("key"), "content", "level")
-        links, rest = _compared(lists, drawn, MORE_HUBS)
-        found, rest = found.union(links), saved(rest)
-    return found.select("a", "b")
+    level = F.floor(F.log("n_shingles") / F.log(F.lit(1.25))).alias("level")
+    sets, drawn = classes.select("content", "n_shingles", "sketch", level), classes.select("content", "sketch")
+    alone = F.col("content").alias("root")
+    first, _ = _compared(saved(_entries(sets.select("*", alone), most=EARLY)), drawn)
+    clusters = _merged(classes.select("content", alone), first)
+    lists, more = saved(_inverted(sets.join(clusters, "content"))), 0
+    while True:
+        links, rest = _compared(lists, drawn, more)
+        clusters, rest = _merged(clusters, links), saved(rest)
+        apart = (rest.join(clusters, "content").groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                 .where("low < high"))
+        rest = saved(rest.join(apart, "key", "left_semi"))
+        if rest.isEmpty():
+            return clusters.join(clusters.where("content <> root").select("root").distinct(), "root", "left_semi")
+        lists, more = saved(_sublists(rest.join(drawn, "content")).join(clusters, "content")), MORE_HUBS
 
 
 def _linked(similarity: float):
@@ -212,16 +279,15 @@ def _linked(similarity: float):
     return links
 
 
-def _confirmed(docs: DataFrame, classes: DataFrame, nearby: DataFrame, size: int, similarity: float) -> DataFrame:
+def _confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame, size: int, similarity: float) -> DataFrame:
     """Links (a, b) whose whole shingle sets overlap enough; enough of them to connect each group."""
-    clusters = connected_components(nearby)
-    members = classes.join(clusters, classes["content"] == clusters["node"]).select("content", "identity", "n_shingles", "root")
+    members = saved(classes.join(clusters, "content").select("content", "identity", "n_shingles", "root"))
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     members = saved(members.join(blocks, "root"))
     wanted = membership(members, "identity")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(b.filter(pa.array(passes(wanted, b.column("identity").to_numpy()))) for b in batches):
+        for piece in pieces((b.filter(pa.array(passes(wanted, b.column("identity").to_numpy()))) for b in batches), most=PIECE_BYTES):
             grams, first = _sets(piece, size)
             yield pa.RecordBatch.from_arrays([piece.column("identity"), _arrays(grams, first)], ["identity", "shingles"])
 

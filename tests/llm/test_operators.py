@@ -139,6 +139,23 @@ def test_near_copies_meet_in_lists_full_of_other_texts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 100 for i, _ in rows}
 
 
+def test_lists_within_one_cluster_are_not_compared_again(spark):
+    sketches = spark.createDataFrame([(i, [1, 2, 3, i + 4]) for i in range(6)], "content long, sketch array<long>")
+    lists = spark.createDataFrame([(key, i, 0, 0 if key == 7 else i % 2) for key in (7, 8) for i in range(6)],
+                                  "key long, content long, level long, root long")
+    links, rest = near_duplicates._compared(lists.where("key = 7"), sketches)
+    assert links.count() == rest.count() == 0
+    links, _ = near_duplicates._compared(lists, sketches)
+    assert links.count() and not links.where("one = two").count()
+
+
+def test_only_lists_of_several_clusters_are_kept(spark):
+    rows = [(i, 4, [10 * i + j for j in range(4)], 6, i) for i in range(50)]
+    rows += [(50, 5, [0, 1, 2, 3, 999], 7, 50), (51, 5, [10, 11, 12, 13, 999], 7, 1)]
+    sets = spark.createDataFrame(rows, "content long, n_shingles long, sketch array<long>, level long, root long")
+    assert {r.content for r in near_duplicates._inverted(sets).collect()} == {0, 50}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
