@@ -5,6 +5,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +157,12 @@ def test_only_lists_of_several_clusters_are_kept(spark):
     assert {r.content for r in near_duplicates._inverted(sets).collect()} == {0, 50}
 
 
+def test_toxicity_reads_long_texts_in_small_pieces():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words " * 50_000] * 6, "toxic": pa.array([0] * 6, pa.int32())})
+    assert max(out.num_rows for out in toxicity._bags(iter([batch]))) < 3
+
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
