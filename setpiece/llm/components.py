@@ -11,25 +11,25 @@ from setpiece.llm.tables import saved
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) of every node in links (a, b); root is the least node of its component.
 
-    Each pass points the greater neighbours of every node, then the lesser
-    ones, at the least node nearby, until all links end at a root. A node
-    with very many neighbours is first reduced to their minimum.
+    Each pass moves every node to the neighbour that comes first in a random
+    order and on to that one's, and the links with them. Links within one node
+    vanish, and the passes end when none is left. In an order by id, a long
+    chain would take as many passes as it has nodes.
     """
-    edges, before = saved(_ordered(links)), None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        edges = _ordered(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        near = edges.join(least, "a")
-        edges = saved(_ordered(near.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                               .union(least.select("a", F.col("least").alias("b")))))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-
-
-def _ordered(links: DataFrame) -> DataFrame:
-    return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    rank = lambda node: F.struct(F.xxhash64(node).alias("order"), F.col(node).alias("node"))
+    edges, moves = saved(_between(links)), []
+    while not moves or not edges.isEmpty():
+        first = edges.union(edges.select("b", "a")).groupBy("a").agg(F.min(rank("b")).alias("b")).select(
+            "a", F.least("b", rank("a"))["node"].alias("b"))
+        moves.append(saved(first.toDF("node", "next").join(first.toDF("next", "root"), "next").select("node", "root")))
+        edges = saved(_between(edges.join(moves[-1].toDF("a", "one"), "a").join(moves[-1].toDF("b", "two"), "b").select("one", "two")))
+    ends = moves[0]
+    for move in moves[1:]:
+        ends = ends.join(move.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+    ends = saved(ends)
+    least = ends.groupBy("root").agg(F.min("node").alias("least"))
+    return ends.join(least, "root").select("node", F.col("least").alias("root"))
+
+
+def _between(links: DataFrame) -> DataFrame:
+    return links.toDF("a", "b").where("a <> b")

@@ -39,11 +39,8 @@ SUBLISTS = 4
 """Sublists that each unsettled set goes to, each for sets that agree in DRAWN random values of their sketches.
 Two sets that share 0.8 of their values meet in at least one with a chance of 0.94, others hardly."""
 DRAWN = 3
-MORE_HUBS = 2
-"""Further members that sets are compared with in sublists."""
-EARLY = 3
-"""Lists of each set that are compared first. They bring most of a large group of near copies into one cluster, so that
-its sets needn't meet again in all their other lists."""
+MORE_HUBS = 8
+"""Further members that sets are compared with in sublists, which are short, so that few rounds remain."""
 PIECE_BYTES = 1 << 20
 """Text handled at a time; its arrays take some forty times as much memory."""
 BLOCK = 4_000_000
@@ -126,14 +123,14 @@ def _keys(values: np.ndarray, count: int) -> np.ndarray:
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
-def _entries(sets: DataFrame, marks: np.ndarray | None = None, most: int | None = None) -> DataFrame:
-    """key, content, level and root of the list entries: of marked keys only, or of each set's `most` least."""
+def _entries(sets: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
+    """key, content, level and root of all list entries, or of those with marked keys."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("sketch")
             flat, at = lists.values.to_numpy(), lists.offsets.to_numpy()
-            keys = [_keys(flat[a:b], n)[:most] for a, b, n in zip(at[:-1], at[1:], batch.column("n_shingles").to_pylist())]
+            keys = [_keys(flat[a:b], n) for a, b, n in zip(at[:-1], at[1:], batch.column("n_shingles").to_pylist())]
             if marks is not None:
                 keys = [k[passes(marks, k)] for k in keys]
             many = [len(k) for k in keys]
@@ -233,9 +230,7 @@ def _nearby(classes: DataFrame) -> DataFrame:
     level = F.floor(F.log("n_shingles") / F.log(F.lit(1.25))).alias("level")
     sets, drawn = classes.select("content", "n_shingles", "sketch", level), classes.select("content", "sketch")
     alone = F.col("content").alias("root")
-    first, _ = _compared(saved(_entries(sets.select("*", alone), most=EARLY)), drawn)
-    clusters = _merged(classes.select("content", alone), first)
-    lists, more = saved(_inverted(sets.join(clusters, "content"))), 0
+    clusters, lists, more = classes.select("content", alone), saved(_inverted(sets.select("*", alone))), 0
     while True:
         links, rest = _compared(lists, drawn, more)
         clusters, rest = _merged(clusters, links), saved(rest)

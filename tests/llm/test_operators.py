@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from setpiece.llm import chat, decontamination, licenses, mixing, near_duplicates, neighbours, repeats, secrets, sharding, toxicity
+from setpiece.llm import chat, components, decontamination, licenses, mixing, near_duplicates, neighbours, repeats, secrets, sharding, tables, toxicity
 from setpiece.llm.components import connected_components
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -162,13 +162,27 @@ def test_toxicity_reads_long_texts_in_small_pieces():
     assert max(out.num_rows for out in toxicity._bags(iter([batch]))) < 3
 
 
-
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in rows} == {**{i: 0 for i in range(31)}, **{i: 100 for i in range(100, 140)}}
 
 
+def test_components_need_few_passes_and_shuffles(spark, monkeypatch):
+    shuffles = []
+
+    def counted(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return tables.saved(df)
+
+    monkeypatch.setattr(components, "saved", counted)
+    connected_components(spark.createDataFrame([(100, i) for i in range(101, 140)], "a long, b long"))
+    assert sum(shuffles) < 10
+    shuffles.clear()
+    rows = connected_components(spark.range(1, 3000).selectExpr("id a", "id - 1 b")).collect()
+    assert len(rows) == 3000 and {r.root for r in rows} == {0} and len(shuffles) <= 24
+
+
 def test_benchmark_hits_equal_a_scan_of_all_windows(spark, docs, nothing):
     texts = [t for _, t, *_ in corpus() if t]
     items = [(1, " ".join(texts[60].split()[50:75])), (2, texts[70]), (3, "No id"), (4, None), (5, "..."), (2, "one")]
