@@ -106,13 +106,20 @@ def train(chosen: DataFrame) -> Scorer:
 
     If all rows have one label, every text scores 1 or 0 alike; without rows, 0.
     """
-    table = chosen.repartition(16).mapInArrow(_bags, "toxic int, bucket array<int>, share array<float>").toArrow().combine_chunks()
-    toxic = table.column("toxic").to_numpy()
+    parts = chosen.repartition(16).mapInArrow(_bags, "toxic int, bucket array<int>, share array<float>").toArrow().to_batches()
+    toxic = np.concatenate([np.zeros(0, np.int32), *[p.column("toxic").to_numpy() for p in parts]])
     if len(set(toxic)) < 2:
         return Scorer(np.zeros(BUCKETS, np.float32), 40.0 if toxic.any() else -40.0)
-    lists = table.column("bucket").combine_chunks()
-    first = lists.offsets.to_numpy()
-    return _fit(toxic, lists.values.to_numpy(), table.column("share").combine_chunks().values.to_numpy() * SCALE, first)
+    first = np.concatenate([[0], *[p.column("bucket").value_lengths().to_numpy() for p in parts]]).cumsum()
+    bucket, share, end = np.empty(first[-1], np.int32), np.empty(first[-1], np.float32), first[-1]
+    while parts:  # each part is freed once copied, so that the features are never held twice
+        part = parts.pop()
+        begin = end - len(part.column("bucket").flatten())
+        bucket[begin:end], share[begin:end] = part.column("bucket").flatten(), part.column("share").flatten()
+        end = begin
+    del part
+    share *= SCALE
+    return _fit(toxic, bucket, share, first)
 
 
 def _fit(toxic: np.ndarray, bucket: np.ndarray, share: np.ndarray, first: np.ndarray) -> Scorer:

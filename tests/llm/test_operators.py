@@ -162,6 +162,14 @@ def test_toxicity_reads_long_texts_in_small_pieces():
     assert max(out.num_rows for out in toxicity._bags(iter([batch]))) < 3
 
 
+def test_toxicity_training_holds_its_features_once(spark, monkeypatch):
+    held, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda *args: held.append(pa.total_allocated_bytes() - before) or fit(*args))
+    rows = [(" ".join(f"word{i * j}" for j in range(400)), i % 2) for i in range(1, 101)]
+    before = pa.total_allocated_bytes()
+    toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    assert held[0] < 100_000
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
