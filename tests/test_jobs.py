@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from setpiece.config import config_for
 from setpiece.operators import dedupe
 from setpiece.plans import jobs
+from setpiece.plans.corners import CornerAnalysis
 from setpiece.sources.csv import load_csv_tables, read_csv_table, write_csv_atomically
 from setpiece.sources import generations, snapshots
 from setpiece.sources.tables import EVENT_SCHEMA, RATING_SCHEMA, SCHEMAS, SchemaMismatch, read_events, read_table
@@ -108,6 +110,34 @@ def test_report_from_csv_equals_report_from_parquet(spark, data_root, tmp_path):
         load_csv_tables(spark, {"match_events": files["match_events"]}, f"{tmp_path}/other")
 
 
+def test_report_from_csv_scans_each_table_once_per_need(spark, data_root, tmp_path, monkeypatch):
+    events = read_events(spark, f"{data_root}/odd")
+    # Made-up rows for the test: corner kicks that come twice, and some without a taker, a match or a possession.
+    corners = events.where(F.col("pass_type_name") == "Corner").orderBy("id").limit(4)
+    for key in ("player_name", "match_id", "possession"):
+        nulls = corners.withColumns({"id": F.concat(F.lit(key), "id"), "possession": F.col("possession") + 1000})
+        nulls = nulls.withColumn(key, F.lit(None).cast(events.schema[key].dataType))
+        events = events.unionByName(nulls)
+    tables = {name: read_table(spark, f"{data_root}/odd", name) for name in SCHEMAS} | {"match_events": events.unionByName(corners)}
+    files = {name: f"{tmp_path}/csv/{name}" for name in tables}
+    for name, rows in tables.items():
+        rows.write.csv(files[name], header=True, nullValue="NA", emptyValue='""', escape='"', ignoreLeadingWhiteSpace=False,
+                       ignoreTrailingWhiteSpace=False)
+    scans, write = {}, write_csv_atomically
+
+    def noted(df, out_dir, name):
+        leaves = df._jdf.queryExecution().withCachedData().collectLeaves().mkString("\n").split("\n")
+        scans[name] = sum(leaf.startswith("Relation") and "play_pattern_name" in leaf for leaf in leaves)
+        return write(df, out_dir, name)
+
+    monkeypatch.setattr(jobs, "write_csv_atomically", noted)
+    got = jobs.corner_report_from_csv(spark, files, f"{tmp_path}/out")
+    assert scans == {"match_summary": 0, "corner_facts": 0, "corner_frames": 0, "corner_shots": 0}
+    assert all("/out/facts/" in path for path in got.inputFiles())
+    want = CornerAnalysis(tables["match_events"], tables["freeze_frames"], config_for(spark)).corner_facts
+    assert_same_rows(got.collect(), want.collect())
+
+
 def test_small_run_is_written_by_many_tasks(spark, tmp_path):
     rows = spark.range(200).select(F.col("id").alias("match_id"), F.lit("late").alias("reason"))
     generations.write_run(rows, f"{tmp_path}/table")
